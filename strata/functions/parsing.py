@@ -41,7 +41,7 @@ def bind_double(col: Column | str) -> Column:
 def bind_date(col: Column | str) -> Column:
     """A ``yyyy-MM-dd`` text naming a real calendar day; else NULL."""
     s = strip_blanks(col)
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def bind_text(col: Column | str) -> Column:

@@ -244,3 +244,125 @@ APPROX_DISTINCT_EXACT = SILVER_ROWS + """
 SELECT purchase_year, purchase_month, count(*) AS purchases, count(DISTINCT customer_id) AS est_customers
 FROM silver GROUP BY purchase_year, purchase_month
 """
+
+# Partner feed binding: blanks and tabs trimmed around numbers and dates, strict forms only.
+_FEED_BOUND = r"""
+WITH s AS (
+  SELECT *,
+         regexp_replace(age, '^[ \t]+|[ \t]+$', '', 'g') AS s_age,
+         regexp_replace(income, '^[ \t]+|[ \t]+$', '', 'g') AS s_income,
+         regexp_replace(purchase_amount, '^[ \t]+|[ \t]+$', '', 'g') AS s_amount,
+         regexp_replace(purchase_date, '^[ \t]+|[ \t]+$', '', 'g') AS s_date
+  FROM purchase_feed
+), b AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(s_age, '-?[0-9]+') THEN TRY_CAST(s_age AS INTEGER) END AS t_age,
+         CASE WHEN regexp_full_match(s_income, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(s_income AS DOUBLE) END
+           AS t_income,
+         CASE WHEN regexp_full_match(s_amount, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(s_amount AS DOUBLE) END
+           AS t_amount,
+         CASE WHEN regexp_full_match(s_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(s_date AS DATE) END
+           AS t_date
+  FROM s
+), r AS (
+  SELECT *,
+         CASE WHEN t_age IS NULL THEN 'bad_age' WHEN t_income IS NULL THEN 'bad_income'
+              WHEN t_amount IS NULL THEN 'bad_purchase_amount' WHEN t_date IS NULL THEN 'bad_purchase_date'
+              WHEN education IS NULL THEN 'bad_education'
+              WHEN product_category IS NULL THEN 'bad_product_category' END AS reason,
+         CASE WHEN t_age IS NULL THEN age WHEN t_income IS NULL THEN income
+              WHEN t_amount IS NULL THEN purchase_amount WHEN t_date IS NULL THEN purchase_date
+              WHEN education IS NULL THEN education
+              WHEN product_category IS NULL THEN product_category END AS raw_value
+  FROM b
+), typed AS (
+  SELECT feed_file, line_no, received_at, external_ref, t_age AS age, t_income AS income, education,
+         t_amount AS purchase_amount, t_date AS purchase_date, product_category
+  FROM r WHERE reason IS NULL
+)
+"""
+
+TYPED_INGEST = _FEED_BOUND + "SELECT * FROM typed"
+
+QUARANTINE_FEED_ROWS = _FEED_BOUND + """
+SELECT feed_file, line_no, received_at, external_ref, reason, raw_value FROM r WHERE reason IS NOT NULL
+"""
+
+FEED_DEDUP_BY_REFERENCE = _FEED_BOUND + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY external_ref ORDER BY received_at, feed_file, line_no) AS rn,
+         count(*) OVER (PARTITION BY external_ref) AS copies
+  FROM typed)
+WHERE rn = 1
+"""
+
+FEED_QUALITY_REPORT = _FEED_BOUND + """
+, per_file AS (
+  SELECT feed_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS bound,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         count(*) - count(DISTINCT line_no) AS repeated,
+         min(received_at) AS first_received, max(received_at) AS last_received
+  FROM r GROUP BY feed_file
+), reasons AS (
+  SELECT feed_file, reason, row_number() OVER (PARTITION BY feed_file ORDER BY count(*) DESC, reason) AS rn
+  FROM r WHERE reason IS NOT NULL GROUP BY feed_file, reason
+)
+SELECT p.*, x.reason AS top_reason
+FROM per_file p LEFT JOIN reasons x ON p.feed_file = x.feed_file AND x.rn = 1
+"""
+
+# Profile change log: per key, the greatest change by time, operation, source, age, income, education.
+_PROFILE_RANKED = """
+WITH u AS (
+  SELECT DISTINCT * FROM profile_updates
+), ranked AS (
+  SELECT *, CASE op WHEN 'delete' THEN 2 WHEN 'update' THEN 1 WHEN 'insert' THEN 0 END AS op_rank
+  FROM u
+)
+"""
+_PROFILE_ORDER = (
+    "op_rank DESC NULLS LAST, source DESC NULLS LAST, age DESC NULLS LAST, "
+    "income DESC NULLS LAST, education DESC NULLS LAST"
+)
+
+PROFILE_CURRENT = _PROFILE_RANKED + f"""
+SELECT customer_id, age, income, education, changed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, {_PROFILE_ORDER}) AS rn
+  FROM ranked)
+WHERE rn = 1 AND op <> 'delete'
+"""
+
+_PROFILE_HISTORY = _PROFILE_RANKED + f"""
+, winners AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, changed_at ORDER BY {_PROFILE_ORDER}) AS rn
+    FROM ranked)
+  WHERE rn = 1
+), history AS (
+  SELECT customer_id, changed_at AS valid_from,
+         lead(changed_at) OVER (PARTITION BY customer_id ORDER BY changed_at) AS valid_to,
+         op, age, income, education
+  FROM winners
+)
+"""
+
+PROFILE_HISTORY = _PROFILE_HISTORY + """
+SELECT *, valid_to IS NULL AND op <> 'delete' AS is_current FROM history
+"""
+
+PURCHASES_WITH_PROFILE = (
+    SILVER_ROWS.rstrip()
+    + ","
+    + _PROFILE_HISTORY.replace("WITH u AS", "u AS", 1)
+    + """
+SELECT s.purchase_id, s.ingested_at, s.customer_id,
+       CASE WHEN h.op <> 'delete' THEN h.age END AS profile_age,
+       CASE WHEN h.op <> 'delete' THEN h.income END AS profile_income,
+       CASE WHEN h.op <> 'delete' THEN h.education END AS profile_education
+FROM silver s LEFT JOIN history h
+  ON s.customer_id = h.customer_id
+ AND epoch_us(h.valid_from) < (CAST(epoch(CAST(s.purchase_date AS TIMESTAMP)) AS BIGINT) + 86400) * 1000000
+ AND (h.valid_to IS NULL
+      OR epoch_us(h.valid_to) >= (CAST(epoch(CAST(s.purchase_date AS TIMESTAMP)) AS BIGINT) + 86400) * 1000000)
+"""
+)
