@@ -366,3 +366,41 @@ FROM silver s LEFT JOIN history h
       OR epoch_us(h.valid_to) >= (CAST(epoch(CAST(s.purchase_date AS TIMESTAMP)) AS BIGINT) + 86400) * 1000000)
 """
 )
+
+BRONZE_TABLE = "SELECT * FROM customer_purchases"
+
+# Feed lines bound once per (feed_file, line_no); lines read twice are identical.
+STREAMED_FEED_LINES = _FEED_BOUND + "SELECT DISTINCT * FROM typed"
+
+INCREMENTAL_BRONZE_LOAD = """
+SELECT p.* FROM customer_purchases p
+WHERE p.batch_id IN (SELECT batch_id FROM landing_batches WHERE status IN ('complete', 'reloaded'))
+"""
+
+SILVER_MERGE_UPSERT = """
+WITH latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY purchase_id ORDER BY ingested_at DESC) AS rn
+    FROM customer_purchases)
+  WHERE rn = 1
+)
+SELECT *,
+       CAST(year(purchase_date) AS INTEGER) AS purchase_year,
+       CAST(month(purchase_date) AS INTEGER) AS purchase_month,
+       CASE WHEN income < 30000 THEN 'low' WHEN income < 70000 THEN 'medium'
+            WHEN income < 150000 THEN 'high' ELSE 'luxury' END AS income_category,
+       CASE WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34' WHEN age < 50 THEN '35-49'
+            WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group
+FROM latest
+WHERE age BETWEEN 18 AND 100 AND income > 0 AND purchase_amount >= 0
+"""
+
+# A month closes 30 days after its last day ends; on-time rows landed before that instant.
+STREAMING_CLOSED_MONTHS = SILVER_ROWS + """
+SELECT purchase_year, purchase_month, count(*) AS purchases, sum(purchase_amount) AS revenue
+FROM silver
+WHERE purchase_date IS NOT NULL
+  AND epoch_us(ingested_at) < CAST(epoch(CAST(date_trunc('month', purchase_date) + INTERVAL 1 MONTH
+                                              + INTERVAL 30 DAY AS TIMESTAMP)) AS BIGINT) * 1000000
+GROUP BY purchase_year, purchase_month
+"""
