@@ -49,9 +49,16 @@ def all_pass(rules: Sequence[Rule]) -> Column:
 
 
 def keep_valid(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Rows passing every rule; copies and unchecked columns are untouched."""
+    """Rows passing every rule; copies and unchecked columns are untouched.
+
+    The bare predicates are used: a filter drops NULL outcomes anyway, and in this
+    form Spark pushes them into the Parquet scan for row-group skipping.
+    """
     rules = purchase_rules() if rules is None else rules
-    return df.where(all_pass(rules))
+    cond = F.lit(True)
+    for r in rules:
+        cond = cond & r.predicate
+    return df.where(cond)
 
 
 def quarantine_invalid(df: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import schema
-from strata.functions.timing import day_start_micros, ts_micros
+from strata.functions.timing import MICROS_PER_DAY, ts_micros
 
 _ATTRS = ["age", "income", "education"]
 
@@ -61,18 +61,34 @@ def current_profiles(changes: DataFrame) -> DataFrame:
     return visible_profiles(winning_changes(changes))
 
 
+def _utc_day(ts_col: str) -> Column:
+    """Calendar day (UTC) of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(ts_micros(ts_col) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def profile_history(changes: DataFrame) -> DataFrame:
     """One row per customer and distinct change time, with ``[valid_from, valid_to)`` intervals.
 
-    Winners per (customer, time) come from a pre-aggregated ``max``; the next change
-    time is a ``lead`` over each customer's changes, ordered by time.
+    Winners per (customer, time) come from a pre-aggregated ``max``. The next change
+    time is found in two steps that never put one customer's whole log in one task:
+    a ``lead`` within each (customer, UTC day), and for a day's last change the first
+    change of the customer's next active day, from a per-customer window over one row
+    per active day (bounded by the calendar, not by the number of changes).
     """
     won = changes.groupBy("customer_id", "changed_at").agg(F.max(_precedence(False)).alias("_w"))
-    nxt = F.lead("changed_at").over(Window.partitionBy("customer_id").orderBy("changed_at"))
-    hist = won.select(
+    won = won.withColumn("_day", _utc_day("changed_at"))
+    same_day = F.lead("changed_at").over(Window.partitionBy("customer_id", "_day").orderBy("changed_at"))
+    days = won.groupBy("customer_id", "_day").agg(F.min("changed_at").alias("_first"))
+    next_day_first = days.select(
+        "customer_id",
+        "_day",
+        F.lead("_first").over(Window.partitionBy("customer_id").orderBy("_day")).alias("_next_day_first"),
+    )
+    hist = won.withColumn("_same_day_next", same_day).join(next_day_first, ["customer_id", "_day"], "left")
+    hist = hist.select(
         "customer_id",
         F.col("changed_at").alias("valid_from"),
-        nxt.alias("valid_to"),
+        F.coalesce("_same_day_next", "_next_day_first").alias("valid_to"),
         F.col("_w.op").alias("op"),
         *[F.col(f"_w.{a}").alias(a) for a in _ATTRS],
     )
@@ -82,47 +98,45 @@ def profile_history(changes: DataFrame) -> DataFrame:
 def attach_profile(purchases: DataFrame, history: DataFrame) -> DataFrame:
     """Each purchase with the buyer's profile as it stood at the end of the purchase day.
 
-    The lookup depends only on (customer, day), so the purchases are first reduced to
-    their distinct (customer, day) probes, which bounds a heavy buyer (such as a shared
-    guest account) by the number of calendar days. Probes and history rows are then
-    merged per customer in time order, and each probe takes the last change that
-    started before the next day began. That is a sort per customer of probes plus
-    changes, never a product of the two. The result is joined back on (customer, day).
+    The profile at the end of day D is the last change made before day D+1 began, that
+    is the last change whose UTC day is at most D. Both sides are therefore reduced to
+    days first: purchases to their distinct (customer, day) probes, changes to the last
+    change of each (customer, day), both pre-aggregated on the mappers. A per-customer
+    window over those day rows (bounded by the calendar, even for a shared guest
+    account or a customer with a huge change log) carries the last change forward to
+    each probe day, and the result is joined back to the purchases on (customer, day).
     """
-    probe_time = day_start_micros(F.date_add("purchase_date", 1))
     probes = (
         purchases.where(F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull())
-        .select("customer_id", "purchase_date")
+        .select("customer_id", F.col("purchase_date").alias("_day"))
         .distinct()
         .select(
             "customer_id",
-            "purchase_date",
-            probe_time.alias("_t"),
-            F.lit(0).alias("_kind"),
+            "_day",
+            F.lit(1).alias("_kind"),
             F.lit(None).cast("struct<op:string,age:int,income:double,education:string>").alias("_p"),
         )
     )
-    changes = history.select(
-        "customer_id",
-        F.lit(None).cast("date").alias("purchase_date"),
-        ts_micros("valid_from").alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.struct("op", *_ATTRS).alias("_p"),
+    day_last = (
+        history.withColumn("_day", _utc_day("valid_from"))
+        .groupBy("customer_id", "_day")
+        .agg(F.max_by(F.struct("op", *_ATTRS), F.col("valid_from")).alias("_p"))
+        .select("customer_id", "_day", F.lit(0).alias("_kind"), "_p")
     )
     w = (
         Window.partitionBy("customer_id")
-        .orderBy("_t", "_kind")
+        .orderBy("_day", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     looked_up = (
-        probes.unionByName(changes)
+        probes.unionByName(day_last)
         .withColumn("_asof", F.last("_p", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 0)
+        .where(F.col("_kind") == 1)
     )
     live = F.col("_asof.op") != "delete"
     lookup = looked_up.select(
         "customer_id",
-        "purchase_date",
+        F.col("_day").alias("purchase_date"),
         F.when(live, F.col("_asof.age")).alias("profile_age"),
         F.when(live, F.col("_asof.income")).alias("profile_income"),
         F.when(live, F.col("_asof.education")).alias("profile_education"),

@@ -156,17 +156,17 @@ def customer_totals(df: DataFrame) -> DataFrame:
 def revenue_by_source_system(clean: DataFrame, batches: DataFrame) -> DataFrame:
     """Cleaned revenue per landing source system and purchase year.
 
-    The manifest has one row per batch, so it is aggregated to (batch_id, source_system)
-    and joined to a per-(batch, year) pre-aggregate of the purchases: the fact rows are
-    reduced on each mapper before anything is shuffled, and the join sees one row per
-    batch and year on each side. The distinct batch count is then exact because every
+    The manifest has one row per batch and is joined to a per-(batch, year)
+    pre-aggregate of the purchases: the fact rows are reduced on each mapper before
+    anything is shuffled, and the join sees one row per batch and year. Adaptive
+    execution broadcasts the manifest only when its measured size is small. The distinct batch count is then exact because every
     pre-aggregated row belongs to exactly one batch.
     """
     per_batch = clean.groupBy("batch_id", "purchase_year").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("purchase_amount").alias("revenue"),
     )
-    manifest = batches.select("batch_id", "source_system").dropDuplicates(["batch_id"])
+    manifest = batches.select("batch_id", "source_system")
     joined = per_batch.join(manifest, "batch_id", "left")
     return joined.groupBy("source_system", "purchase_year").agg(
         F.sum("purchases").alias("purchases"),
