@@ -48,6 +48,25 @@ def conform(df: DataFrame, schema: T.StructType, required: Sequence[str] = ()) -
     return df.select(*cols)
 
 
+def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over tasks; contents are unchanged.
+
+    Without a count, adaptive execution picks partition sizes from the data.
+    """
+    return df.repartition(partitions) if partitions else df.hint("rebalance")
+
+
+def cluster_by_keys(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Send equal keys to the same task, so each storage partition is written by few tasks.
+
+    Without a count, the rebalance hint lets adaptive execution split a hot key over
+    several tasks instead of writing it from one.
+    """
+    if partitions:
+        return df.repartition(partitions, *keys)
+    return df.hint("rebalance", *keys)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -63,7 +82,7 @@ def write_table(
     parts = [f"{c}{PART_SUFFIX}" for c in partition_by]
     out = df.withColumns({p: storage_key(c) for p, c in zip(parts, partition_by)})
     if parts and rebalance:
-        out = out.hint("rebalance", *parts)
+        out = cluster_by_keys(out, parts)
     writer = out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if parts:
         writer = writer.partitionBy(*parts)
