@@ -168,3 +168,44 @@ def column_profile(df: DataFrame, columns: Sequence[str] = ("age", "income", "pu
         ]
     )
     return one.select(F.inline(rows))
+
+
+def refunds_by_month(records: DataFrame) -> DataFrame:
+    """Per purchase month: refund records (negative amount), refunded total and distinct customers.
+
+    ``records`` are landed purchases reduced to one row per record, so a re-delivered
+    refund counts once. The silver rules drop refunds; this report keeps them visible.
+    """
+    refunds = records.where(F.col("purchase_amount") < 0)
+    return (
+        refunds.withColumns({"purchase_year": F.year("purchase_date"), "purchase_month": F.month("purchase_date")})
+        .groupBy("purchase_year", "purchase_month")
+        .agg(
+            F.count(F.lit(1)).alias("refunds"),
+            (-F.sum("purchase_amount")).alias("refunded_amount"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )
+
+
+def late_arrivals_by_source(purchases: DataFrame, batches: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per landing source system: landed rows with a purchase date, rows landing ``late_days`` or more
+    after the start of that date, and the longest delay in whole days.
+
+    Rows are pre-aggregated per batch before the manifest join, so the join sees one
+    row per batch; rows of batches missing from the manifest form the NULL source.
+    """
+    dated = purchases.where(F.col("purchase_date").isNotNull()).withColumn(
+        "_delay", delay_micros("ingested_at", "purchase_date")
+    )
+    per_batch = dated.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("_delay") >= F.lit(late_days * MICROS_PER_DAY)).alias("_late"),
+        F.max("_delay").alias("_max"),
+    )
+    joined = per_batch.join(batches.select("batch_id", "source_system"), "batch_id", "left")
+    return joined.groupBy("source_system").agg(
+        F.sum("_rows").cast("long").alias("rows"),
+        F.sum("_late").cast("long").alias("late_rows"),
+        F.floor(F.max("_max") / F.lit(MICROS_PER_DAY)).cast("long").alias("max_delay_days"),
+    )

@@ -404,3 +404,26 @@ WHERE purchase_date IS NOT NULL
                                               + INTERVAL 30 DAY AS TIMESTAMP)) AS BIGINT) * 1000000
 GROUP BY purchase_year, purchase_month
 """
+
+REFUNDS_BY_MONTH = """
+WITH records AS (
+  SELECT purchase_id, customer_id, age, income, education, purchase_amount, purchase_date, product_category
+  FROM customer_purchases GROUP BY ALL
+)
+SELECT CAST(year(purchase_date) AS INTEGER) AS purchase_year, CAST(month(purchase_date) AS INTEGER) AS purchase_month,
+       count(*) AS refunds, -sum(purchase_amount) AS refunded_amount, count(DISTINCT customer_id) AS customers
+FROM records WHERE purchase_amount < 0
+GROUP BY ALL
+"""
+
+LATE_ARRIVALS_BY_SOURCE = """
+WITH d AS (
+  SELECT p.batch_id,
+         epoch_us(ingested_at) - CAST(epoch(CAST(purchase_date AS TIMESTAMP)) AS BIGINT) * 1000000 AS delay
+  FROM customer_purchases p WHERE purchase_date IS NOT NULL
+)
+SELECT b.source_system, count(*) AS rows, count(*) FILTER (WHERE delay >= 30 * 86400000000) AS late_rows,
+       CAST(floor(max(delay) / 86400000000) AS BIGINT) AS max_delay_days
+FROM d LEFT JOIN landing_batches b ON d.batch_id = b.batch_id
+GROUP BY b.source_system
+"""

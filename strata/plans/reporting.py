@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata import schema
 from strata.operators import reports, summaries
+from strata.operators.cleaning import deduplicate_records
 from strata.operators.silver import clean_purchases
 from strata.sources import landing
 
@@ -79,3 +81,16 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.column_profile(landing.purchases(spark, source_dir))
+
+
+def refunds_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refund records per purchase month, counted once per record (earliest delivery)."""
+    landed = landing.purchases(spark, source_dir)
+    records = deduplicate_records(landed, schema.RECORD_COLUMNS, "ingested_at", ["batch_id"])
+    return reports.refunds_by_month(records)
+
+
+def late_arrivals_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_arrivals_by_source(
+        landing.purchases(spark, source_dir), landing.landing_batches(spark, source_dir)
+    )

@@ -32,6 +32,8 @@ CASES = [
     (reporting.batch_quality_report, sql.BATCH_QUALITY_REPORT),
     (reporting.load_reconciliation, sql.LOAD_RECONCILIATION),
     (reporting.column_profile, sql.COLUMN_PROFILE),
+    (reporting.refunds_by_month, sql.REFUNDS_BY_MONTH),
+    (reporting.late_arrivals_by_source, sql.LATE_ARRIVALS_BY_SOURCE),
 ]
 
 
