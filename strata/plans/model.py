@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +59,8 @@ def fit_feature_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fit on the model rows, save the feature model, and apply the saved model to the requests."""
     model = feat.fit_feature_model(_model_rows(spark, source_dir))
     path = run_dir(spark, "feature_model") + "/feature_pipeline"
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
+    model.save(path)
+    loaded = feat.FeatureModel.load(spark, path)
     out = feat.as_arrays(feat.transform_features(loaded, request_rows(spark, source_dir)), ["features"])
     return out.select("request_id", "features")
 
@@ -78,7 +77,7 @@ def evaluate_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 @dataclass
 class TrainedModel:
-    feature_model: PipelineModel
+    feature_model: feat.FeatureModel
     forest: RandomForestRegressionModel
     featured: DataFrame
     folder: str
@@ -138,7 +137,7 @@ def training_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(runs)
 
 
-def _score_requests(spark: SparkSession, source_dir: str, feature_model: PipelineModel,
+def _score_requests(spark: SparkSession, source_dir: str, feature_model: feat.FeatureModel,
                     forest: RandomForestRegressionModel) -> DataFrame:
     featured = feat.transform_features(feature_model, request_rows(spark, source_dir))
     return reg.score(forest, featured).select("request_id", "prediction")
@@ -161,7 +160,7 @@ def persist_and_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     models = f"{trained.folder}/models"
     reg.save_models(trained.feature_model, trained.forest, models)
-    feature_model, forest = reg.load_models(models)
+    feature_model, forest = reg.load_models(spark, models)
     after = _score_requests(spark, source_dir, feature_model, forest).withColumnRenamed(
         "prediction", "prediction_after"
     )

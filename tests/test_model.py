@@ -106,7 +106,7 @@ def test_forest_learns_a_planted_signal_and_round_trips(spark):
     assert math.isclose(reg.rmse(scored).first()["rmse"], evaluator.evaluate(scored), rel_tol=1e-9)
     path = run_dir(spark, "t_models")
     reg.save_models(fm, forest, path)
-    fm2, forest2 = reg.load_models(path)
+    fm2, forest2 = reg.load_models(spark, path)
     again = forest2.transform(feat.transform_features(fm2, planted.limit(500)))
     first = forest.transform(feat.transform_features(fm, planted.limit(500)))
     assert [r.prediction for r in again.orderBy("purchase_id").collect()] == [
