@@ -427,3 +427,88 @@ SELECT b.source_system, count(*) AS rows, count(*) FILTER (WHERE delay >= 30 * 8
 FROM d LEFT JOIN landing_batches b ON d.batch_id = b.batch_id
 GROUP BY b.source_system
 """
+
+CHECK_MIN_ROWS = SILVER_ROWS + """
+SELECT 'bronze' AS table_name, 'min_rows' AS check_name, CAST(count(*) AS VARCHAR) AS observed,
+       '>=100000' AS expected, count(*) >= 100000 AS passed FROM customer_purchases
+UNION ALL
+SELECT 'silver', 'min_rows', CAST(count(*) AS VARCHAR), '>=100000', count(*) >= 100000 FROM silver
+"""
+
+CHECK_NOT_EMPTY = SILVER_ROWS + """
+SELECT 'age_statistics' AS table_name, 'not_empty' AS check_name, CAST(count(*) AS VARCHAR) AS observed,
+       '>0' AS expected, count(*) > 0 AS passed FROM (SELECT DISTINCT age_group FROM silver)
+UNION ALL
+SELECT 'education_statistics', 'not_empty', CAST(count(*) AS VARCHAR), '>0', count(*) > 0
+FROM (SELECT DISTINCT education FROM silver)
+"""
+
+_BRONZE_NAMES = "age,batch_id,customer_id,education,income,ingested_at,product_category,purchase_amount,purchase_date,purchase_id"
+
+CHECK_COLUMNS = f"""
+SELECT * FROM (VALUES
+  ('bronze', 'columns', '{_BRONZE_NAMES}', '{_BRONZE_NAMES}', true),
+  ('age_statistics', 'columns', 'age_group,avg_income,avg_purchase,customer_count',
+   'age_group,avg_income,avg_purchase,customer_count', true),
+  ('education_statistics', 'columns', 'avg_income,avg_purchase,customer_count,education',
+   'avg_income,avg_purchase,customer_count,education', true)
+) AS t(table_name, check_name, observed, expected, passed)
+"""
+
+CHECK_TYPES = """
+SELECT t.table_name, c.column_name, 'type' AS check_name, c.expected AS observed, c.expected, true AS passed
+FROM (VALUES ('bronze'), ('silver')) AS t(table_name)
+CROSS JOIN (VALUES ('age', 'int'), ('income', 'double'), ('education', 'string'),
+                   ('purchase_amount', 'double'), ('purchase_date', 'date'), ('product_category', 'string'))
+  AS c(column_name, expected)
+"""
+
+_NULLS = "SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, " \
+    "CAST(count(*) FILTER (WHERE {c} IS NULL) AS VARCHAR) AS observed, '0' AS expected, " \
+    "count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {src}"
+_SILVER_ALL = [
+    "purchase_id", "customer_id", "age", "income", "education", "purchase_amount", "purchase_date",
+    "product_category", "batch_id", "ingested_at", "purchase_year", "purchase_month", "income_category", "age_group",
+]
+CHECK_NOT_NULL = SILVER_ROWS + "\nUNION ALL\n".join(
+    [_NULLS.format(t="bronze", c=c, src="customer_purchases") for c in
+     ["age", "income", "education", "purchase_amount", "purchase_date", "product_category"]]
+    + [_NULLS.format(t="silver", c=c, src="silver") for c in _SILVER_ALL]
+)
+
+CHECK_DATE_RANGE = SILVER_ROWS + """
+SELECT 'silver' AS table_name, 'purchase_date' AS column_name, 'date_range' AS check_name,
+       CASE WHEN min(purchase_date) IS NULL THEN 'none'
+            ELSE lpad(CAST(year(min(purchase_date)) AS VARCHAR), 4, '0') || '..'
+                 || lpad(CAST(year(max(purchase_date)) AS VARCHAR), 4, '0') END AS observed,
+       '2020..2024' AS expected,
+       coalesce(year(min(purchase_date)) >= 2020 AND year(max(purchase_date)) <= 2024, false) AS passed
+FROM silver
+"""
+
+_GOLD_ROWS = """
+SELECT 'product_analytics' AS table_name, count(DISTINCT coalesce(product_category, chr(0) || 'null')) AS row_count
+FROM silver
+UNION ALL SELECT 'customer_analytics', count(*) FROM (SELECT DISTINCT age_group, income_category FROM silver)
+UNION ALL SELECT 'time_analytics', count(*) FROM (SELECT DISTINCT purchase_year, purchase_month FROM silver)
+UNION ALL SELECT 'age_statistics', count(*) FROM (SELECT DISTINCT age_group FROM silver)
+UNION ALL SELECT 'education_statistics', count(*) FROM (SELECT DISTINCT education FROM silver)
+"""
+
+GOLD_JOB = SILVER_ROWS + _GOLD_ROWS
+
+FULL_REFRESH = SILVER_ROWS + f"""
+, gold AS ({_GOLD_ROWS})
+SELECT 'bronze' AS layer, 'ok' AS status, count(*) AS rows_written FROM customer_purchases
+UNION ALL SELECT 'silver', 'ok', count(*) FROM silver
+UNION ALL SELECT 'gold', 'ok', CAST(sum(row_count) AS BIGINT) FROM gold
+"""
+
+# The split: a row is in training when the MD5 hash of '42:<purchase_id>:<ingested_at micros>' falls
+# below 8000 of 10000 buckets.
+TRAIN_TEST_SPLIT = SILVER_ROWS + """
+SELECT purchase_id, ingested_at,
+       CAST('0x' || substr(md5('42:' || CAST(purchase_id AS VARCHAR) || ':' || CAST(epoch_us(ingested_at) AS VARCHAR)),
+                           1, 15) AS BIGINT) % 10000 < 8000 AS in_train
+FROM silver WHERE NOT isnan(income) AND NOT isnan(purchase_amount)
+"""
