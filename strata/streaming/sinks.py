@@ -43,6 +43,23 @@ def epoch_writer(table_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+_IN_MEMORY_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB instead of executor heap, unless the session chose a provider.
+
+    Per-record de-duplication state grows with the data; RocksDB keeps it on local
+    disk with checkpointed snapshots, so it neither exhausts memory nor is lost with
+    an executor.
+    """
+    current = spark.conf.get(STATE_PROVIDER_CONF, _IN_MEMORY_PROVIDER)
+    if current.split(".")[-1] == _IN_MEMORY_PROVIDER.split(".")[-1]:
+        spark.conf.set(STATE_PROVIDER_CONF, _ROCKSDB_PROVIDER)
+
+
 def start_to_sink(
     stream: DataFrame,
     table_path: str,
@@ -50,6 +67,7 @@ def start_to_sink(
     output_mode: str = "append",
     name: str | None = None,
 ) -> StreamingQuery:
+    disk_backed_state(stream.sparkSession)
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
