@@ -27,8 +27,9 @@ def summarize(df: DataFrame, keys: Sequence[str], measures: Sequence[Column]) ->
 def product_analytics(df: DataFrame, distinct_column: str = "age", rsd: float = 0.05) -> DataFrame:
     """Per product category: count, mean amount, revenue and a sketch of distinct ``distinct_column``.
 
-    The reference summary names the sketch ``unique_customers`` but counts ages; the
-    counted column is a parameter and the name is kept.
+    The gold table's published column is named ``unique_customers`` but estimates
+    distinct ages; the counted column is a parameter and the name is kept for
+    compatibility with existing readers of that table.
     """
     return summarize(
         df,
