@@ -136,3 +136,20 @@ def test_persist_and_rescore_is_exact(spark, sf_small):
     assert all((r.prediction_before is None and r.prediction_after is None) or r.prediction_before == r.prediction_after
                for r in rows)
     assert len(rows) == 120
+
+
+def test_distributed_ranking_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    # Made-up groups of very different sizes, ranked over many partitions.
+    df = spark.range(0, 20_000, numPartitions=9).select(
+        F.when(F.col("id") % 10 == 0, "small").otherwise("big").alias("g"),
+        (F.col("id") * 7919 % 20_000).alias("k"),
+    )
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = feat.dense_rank_sorted(df, "g", [F.col("k").desc()]).select("g", "k", "_rank")
+        want = df.withColumn("_rank", F.row_number().over(Window.partitionBy("g").orderBy(F.col("k").desc())) - 1)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
