@@ -209,3 +209,58 @@ def late_arrivals_by_source(purchases: DataFrame, batches: DataFrame, late_days:
         F.sum("_late").cast("long").alias("late_rows"),
         F.floor(F.max("_max") / F.lit(MICROS_PER_DAY)).cast("long").alias("max_delay_days"),
     )
+
+
+def label_variants(df: DataFrame, columns: dict) -> DataFrame:
+    """Per label column, canonical value and raw spelling: how many rows carry that spelling.
+
+    ``columns`` maps a column to its canonical labels. The canonical value is NULL for
+    spellings that do not normalise to a known label. One scan, unpivoted, and one
+    aggregate pre-combined on each mapper.
+    """
+    from strata.functions.labels import normalize_label
+
+    unpivoted = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        normalize_label(F.col(c), allowed).alias("canonical"),
+                        F.col(c).alias("raw_value"),
+                    )
+                    for c, allowed in columns.items()
+                ]
+            )
+        )
+    )
+    return unpivoted.groupBy("column_name", "canonical", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def customer_rfm(silver: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per known customer: days since the last purchase, purchases and spend.
+
+    Recency is measured at the landing cutoff, the UTC day of the latest ``ingested_at``
+    in the landed rows, and purchase dates after that day (future-dated errors) are not
+    counted as a last purchase. The cutoff is a scalar subquery evaluated once on the
+    cluster; nothing is collected.
+    """
+    cutoff = landed.agg(
+        F.date_from_unix_date(F.floor(F.max(F.unix_micros("ingested_at")) / F.lit(MICROS_PER_DAY)).cast("int"))
+    ).scalar()
+    per_customer = (
+        silver.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.max(F.when(F.col("purchase_date") <= cutoff, F.col("purchase_date"))).alias("last_purchase"),
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum("purchase_amount").alias("spend"),
+        )
+    )
+    return per_customer.select(
+        "customer_id",
+        "last_purchase",
+        F.datediff(cutoff, F.col("last_purchase")).alias("recency_days"),
+        "purchases",
+        "spend",
+    )

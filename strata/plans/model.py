@@ -85,13 +85,23 @@ class TrainedModel:
 
 def train_from_silver(spark: SparkSession, silver: DataFrame, folder: str,
                       num_trees: int = schema.FOREST_TREES, max_depth: int = schema.FOREST_DEPTH) -> TrainedModel:
-    """Fit features on all model rows, split, persist the featured rows, and fit the forest on the training rows."""
-    rows = model_rows(silver)
+    """Fit features on all model rows, split, persist the featured rows, and fit the forest on the training rows.
+
+    The model rows are stored once, so fitting the numbering and building the
+    features read stored rows instead of re-running the silver aggregate. The
+    featured rows are spread evenly over the cluster's task slots before they are
+    stored, because the forest scans them once per tree level and each stored
+    partition is one task of every scan.
+    """
+    rows_path = f"{folder}/model_rows"
+    model_rows(silver).write.mode("overwrite").parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     feature_model = feat.fit_feature_model(rows)
     featured_path = f"{folder}/featured"
-    reg.split_flag(feat.transform_features(feature_model, rows)).select(
+    featured = reg.split_flag(feat.transform_features(feature_model, rows)).select(
         *_KEY, "product_category", "features", schema.LABEL_COLUMN, "in_train"
-    ).write.mode("overwrite").parquet(featured_path)
+    )
+    featured.repartition(spark.sparkContext.defaultParallelism).write.mode("overwrite").parquet(featured_path)
     featured = spark.read.parquet(featured_path)
     forest = reg.train_forest(featured.where("in_train"), num_trees=num_trees, max_depth=max_depth)
     return TrainedModel(feature_model, forest, featured, folder)
@@ -112,12 +122,14 @@ def train_forest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def training_run(spark: SparkSession, trained: TrainedModel, runs_path: str, models_path: str | None = None) -> DataFrame:
     """Evaluate on the test rows, append the run record to ``runs_path`` and save both models."""
-    test = trained.featured.where(~F.col("in_train"))
-    metric = reg.rmse(trained.forest.transform(test))
-    counts = trained.featured.agg(
-        F.count_if("in_train").alias("train_rows"), F.count_if(~F.col("in_train")).alias("test_rows")
-    )
-    record = metric.crossJoin(counts).select(
+    scored = trained.forest.transform(trained.featured)
+    err = F.col(schema.LABEL_COLUMN) - F.col("prediction")
+    test_sq = F.when(~F.col("in_train"), err * err)
+    record = scored.agg(
+        F.count_if("in_train").alias("train_rows"),
+        F.count_if(~F.col("in_train")).alias("test_rows"),
+        F.sqrt(F.avg(test_sq)).alias("rmse"),
+    ).select(
         F.lit(schema.EXPERIMENT).alias("experiment"),
         F.lit(trained.forest.getNumTrees).cast("int").alias("num_trees"),
         F.lit(trained.forest.getOrDefault("maxDepth")).cast("int").alias("max_depth"),

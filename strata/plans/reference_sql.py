@@ -512,3 +512,25 @@ SELECT purchase_id, ingested_at,
                            1, 15) AS BIGINT) % 10000 < 8000 AS in_train
 FROM silver WHERE NOT isnan(income) AND NOT isnan(purchase_amount)
 """
+
+LABEL_VARIANTS = f"""
+SELECT 'education' AS column_name, {_NORM.format(c='education', allowed=_EDU)} AS canonical,
+       education AS raw_value, count(*) AS rows
+FROM customer_purchases GROUP BY ALL
+UNION ALL
+SELECT 'product_category', {_NORM.format(c='product_category', allowed=_CAT)}, product_category, count(*)
+FROM customer_purchases GROUP BY ALL
+"""
+
+CUSTOMER_RFM = SILVER_ROWS + """
+, cutoff AS (
+  SELECT CAST(to_timestamp(floor(max(epoch_us(ingested_at)) / 86400000000) * 86400) AS DATE) AS d
+  FROM customer_purchases
+)
+SELECT customer_id, max(purchase_date) FILTER (WHERE purchase_date <= (SELECT d FROM cutoff)) AS last_purchase,
+       CAST(datediff('day', max(purchase_date) FILTER (WHERE purchase_date <= (SELECT d FROM cutoff)),
+                     (SELECT d FROM cutoff)) AS INTEGER) AS recency_days,
+       count(*) AS purchases, sum(purchase_amount) AS spend
+FROM silver WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+"""

@@ -94,3 +94,16 @@ def late_arrivals_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrivals_by_source(
         landing.purchases(spark, source_dir), landing.landing_batches(spark, source_dir)
     )
+
+
+def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw spellings of the education and product category labels, per canonical value."""
+    return reports.label_variants(
+        landing.purchases(spark, source_dir),
+        {"education": schema.EDUCATION_LEVELS, "product_category": schema.PRODUCT_CATEGORIES},
+    )
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    landed = landing.purchases(spark, source_dir)
+    return reports.customer_rfm(clean_purchases(landed), landed)

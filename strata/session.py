@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -55,3 +55,15 @@ def _join(root: str, name: str) -> str:
 
 def _local(path: str) -> str:
     return path[len("file:") :] if path.startswith("file:") else path
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the rows only once,
+    and every later use reads the same stored rows.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name) + "/rows"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -34,6 +34,8 @@ CASES = [
     (reporting.column_profile, sql.COLUMN_PROFILE),
     (reporting.refunds_by_month, sql.REFUNDS_BY_MONTH),
     (reporting.late_arrivals_by_source, sql.LATE_ARRIVALS_BY_SOURCE),
+    (reporting.label_variants, sql.LABEL_VARIANTS),
+    (reporting.customer_rfm, sql.CUSTOMER_RFM),
 ]
 
 
