@@ -82,7 +82,8 @@ def late_arrival_report(
     )
 
 
-def _row_quality(late_days: int, rules: Sequence[Rule], business: Sequence[str]) -> dict[str, Column]:
+def row_quality_flags(late_days: int, rules: Sequence[Rule], business: Sequence[str]) -> dict[str, Column]:
+    """Per-row quality flags as 0/1 or counts: ``_invalid``, ``_nulls`` (NULL business fields), ``_late``."""
     null_fields = sum((F.col(c).isNull().cast("long") for c in business), F.lit(0).cast("long"))
     late = F.col("purchase_date").isNotNull() & (
         delay_micros("ingested_at", "purchase_date") >= F.lit(late_days * MICROS_PER_DAY)
@@ -108,7 +109,7 @@ def batch_quality_report(
     many tasks.
     """
     rules = purchase_rules() if rules is None else rules
-    scored = df.withColumns(_row_quality(late_days, rules, business))
+    scored = df.withColumns(row_quality_flags(late_days, rules, business))
     distinct_rows = scored.groupBy(*df.columns, "_invalid", "_nulls", "_late").agg(
         F.count(F.lit(1)).alias("_n")
     )
