@@ -90,7 +90,7 @@ def run_checks(
 
 def require(report: DataFrame) -> DataFrame:
     """Raise :class:`QualityFailure` when any check in the report failed; else return it."""
-    failed = report.where(~F.col("passed")).limit(20).collect()
+    failed = report.where(~F.col("passed")).collect()
     if failed:
         lines = [f"{r.layer}.{r.table_name} {r.check_name} {r.column_name}: {r.observed} vs {r.expected}" for r in failed]
         raise QualityFailure("quality checks failed:\n" + "\n".join(lines))
