@@ -98,6 +98,27 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*keep)
 
 
+def read_where(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    column: str,
+    values: Sequence[str],
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Rows of a split table whose ``column`` is one of ``values``, reading only their directories.
+
+    The filter is stated on the storage key as well as on the value, so Spark prunes
+    storage partitions (``PartitionFilters``) and then checks the exact value, which
+    also settles the rare case of two values sharing a hashed key.
+    """
+    raw = spark.read.format(fmt).load(path)
+    keys = [storage_key(F.lit(v)) for v in values]
+    key_match = F.col(f"{column}{PART_SUFFIX}").isin(*keys) if keys else F.lit(False)
+    rows = raw.where(key_match & F.col(column).isin(*values))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

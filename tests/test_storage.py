@@ -92,3 +92,13 @@ def test_compact_store_reports_failure_and_continues(spark, sf_small):
     assert by["missing"].status == "failed" and by["missing"].error
     assert by["silver"].status == "failed"
     assert list(by)[-1] == "missing"
+
+
+def test_reading_some_values_prunes_partitions(spark):
+    df = spark.createDataFrame(_rows(), schema.PURCHASE_SCHEMA)
+    path = run_dir(spark, "t_prune") + "/bronze"
+    tables.write_table(df, path, ["education"])
+    picked = tables.read_where(spark, path, schema.PURCHASE_SCHEMA, "education", ["phd", "L" * 3000, "line\nbreak"])
+    assert rows_of_spark(picked) == rows_of_spark(df.where(F.col("education").isin("phd", "L" * 3000, "line\nbreak")))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(education_part" in plan or "PartitionFilters: [education_part" in plan
