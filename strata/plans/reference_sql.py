@@ -524,7 +524,7 @@ FROM customer_purchases GROUP BY ALL
 
 CUSTOMER_RFM = SILVER_ROWS + """
 , cutoff AS (
-  SELECT CAST(to_timestamp(floor(max(epoch_us(ingested_at)) / 86400000000) * 86400) AS DATE) AS d
+  SELECT DATE '1970-01-01' + CAST(floor(max(epoch_us(ingested_at)) / 86400000000) AS INTEGER) AS d
   FROM customer_purchases
 )
 SELECT customer_id, max(purchase_date) FILTER (WHERE purchase_date <= (SELECT d FROM cutoff)) AS last_purchase,

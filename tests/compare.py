@@ -12,9 +12,9 @@ import duckdb
 TABLES = ["customer_purchases", "landing_batches", "purchase_feed", "profile_updates", "score_requests"]
 
 
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(source_dir: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
