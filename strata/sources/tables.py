@@ -201,8 +201,12 @@ def compact(
         F.lit(1),
         F.least(F.col("_files"), F.ceil(F.col("_rows") / F.lit(target_rows_per_file)).cast("long")),
     )
+    slot_counts = stats.withColumn("_slots", slots).select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_slots")
+    # Null-safe: the partition of NULL values gets its own slot count like any other.
+    on = [keyed[k].eqNullSafe(slot_counts[f"_s_{k}"]) for k in keys]
     routed = (
-        keyed.join(stats.withColumn("_slots", slots).select(*keys, "_slots"), keys, "left")
+        keyed.join(slot_counts, on, "left")
+        .drop(*[f"_s_{k}" for k in keys])
         .withColumn("_slot", F.pmod(F.xxhash64(*data_cols), F.col("_slots")))
         .repartition(*[F.col(k) for k in keys], F.col("_slot"))
     )

@@ -102,3 +102,23 @@ def test_reading_some_values_prunes_partitions(spark):
     assert rows_of_spark(picked) == rows_of_spark(df.where(F.col("education").isin("phd", "L" * 3000, "line\nbreak")))
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(education_part" in plan or "PartitionFilters: [education_part" in plan
+
+
+def test_null_partition_is_split_like_any_other(spark):
+    rows = [(i, 1, 30, 1000.0, None if i % 2 else "phd", 5.0, dt.date(2021, 1, 1), "food", 1, dt.datetime(2021, 1, 2))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, schema.PURCHASE_SCHEMA).repartition(8)
+    root = run_dir(spark, "t_null_split")
+    df.withColumn("education_part", tables.storage_key("education")).write.partitionBy("education_part").parquet(
+        f"{root}/src"
+    )
+    # Small test data: keep adaptive execution from merging the slots back into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tables.compact(spark, f"{root}/src", f"{root}/dst", target_rows_per_file=50)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    before = {r[0]: r["files"] for r in tables.file_counts(spark, f"{root}/src").collect()}
+    after = {r[0]: r["files"] for r in tables.file_counts(spark, f"{root}/dst").collect()}
+    assert 1 < after[None] <= before[None] and 1 < after["phd"] <= before["phd"]
+    assert rows_of_spark(tables.read_table(spark, f"{root}/dst", schema.PURCHASE_SCHEMA)) == rows_of_spark(df)
