@@ -39,9 +39,12 @@ def bind_double(col: Column | str) -> Column:
 
 
 def bind_date(col: Column | str) -> Column:
-    """A ``yyyy-MM-dd`` text naming a real calendar day; else NULL."""
+    """A ``yyyy-MM-dd`` text naming a real calendar day; else NULL.
+
+    The Gregorian calendar has no year 0, so ``0000-..`` does not bind.
+    """
     s = strip_blanks(col)
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(_ISO_DATE) & ~s.startswith("0000"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def bind_text(col: Column | str) -> Column:

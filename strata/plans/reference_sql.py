@@ -261,7 +261,8 @@ WITH s AS (
            AS t_income,
          CASE WHEN regexp_full_match(s_amount, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(s_amount AS DOUBLE) END
            AS t_amount,
-         CASE WHEN regexp_full_match(s_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(s_date AS DATE) END
+         CASE WHEN regexp_full_match(s_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND NOT starts_with(s_date, '0000')
+              THEN TRY_CAST(s_date AS DATE) END
            AS t_date
   FROM s
 ), r AS (
