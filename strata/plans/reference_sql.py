@@ -535,3 +535,47 @@ SELECT customer_id, max(purchase_date) FILTER (WHERE purchase_date <= (SELECT d
 FROM silver WHERE customer_id IS NOT NULL
 GROUP BY customer_id
 """
+
+_SUITE_NULLS = (
+    "SELECT '{layer}' AS layer, '{t}' AS table_name, 'not_null' AS check_name, '{c}' AS column_name, "
+    "CAST(count(*) FILTER (WHERE {c} IS NULL) AS VARCHAR) AS observed, '0' AS expected, "
+    "count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {src}"
+)
+_SUITE_TYPES = """
+SELECT l.layer, l.layer AS table_name, 'type' AS check_name, c.column_name, c.expected AS observed, c.expected,
+       true AS passed
+FROM (VALUES ('bronze'), ('silver')) AS l(layer)
+CROSS JOIN (VALUES ('age', 'int'), ('income', 'double'), ('education', 'string'),
+                   ('purchase_amount', 'double'), ('purchase_date', 'date'), ('product_category', 'string'))
+  AS c(column_name, expected)
+"""
+_BUSINESS = ["age", "income", "education", "purchase_amount", "purchase_date", "product_category"]
+
+# The per-layer report after a full refresh: bronze and silver checks, and the two gold statistics tables.
+QUALITY_SUITE = SILVER_ROWS + "\nUNION ALL\n".join(
+    [
+        f"""SELECT 'bronze' AS layer, 'bronze' AS table_name, 'min_rows' AS check_name, NULL AS column_name,
+       CAST(count(*) AS VARCHAR) AS observed, '>=100000' AS expected, count(*) >= 100000 AS passed
+FROM customer_purchases""",
+        f"""SELECT 'bronze', 'bronze', 'columns', NULL, '{_BRONZE_NAMES}', '{_BRONZE_NAMES}', true""",
+        _SUITE_TYPES,
+        """SELECT 'silver', 'silver', 'min_rows', NULL, CAST(count(*) AS VARCHAR), '>=100000', count(*) >= 100000
+FROM silver""",
+        """SELECT 'silver', 'silver', 'date_range', 'purchase_date',
+       CASE WHEN min(purchase_date) IS NULL THEN 'none'
+            ELSE lpad(CAST(year(min(purchase_date)) AS VARCHAR), 4, '0') || '..'
+                 || lpad(CAST(year(max(purchase_date)) AS VARCHAR), 4, '0') END,
+       '2020..2024', coalesce(year(min(purchase_date)) >= 2020 AND year(max(purchase_date)) <= 2024, false)
+FROM silver""",
+        """SELECT 'gold', 'age_statistics', 'not_empty', NULL, CAST(count(*) AS VARCHAR), '>0', count(*) > 0
+FROM (SELECT DISTINCT age_group FROM silver)""",
+        """SELECT 'gold', 'age_statistics', 'columns', NULL, 'age_group,avg_income,avg_purchase,customer_count',
+       'age_group,avg_income,avg_purchase,customer_count', true""",
+        """SELECT 'gold', 'education_statistics', 'not_empty', NULL, CAST(count(*) AS VARCHAR), '>0', count(*) > 0
+FROM (SELECT DISTINCT education FROM silver)""",
+        """SELECT 'gold', 'education_statistics', 'columns', NULL, 'avg_income,avg_purchase,customer_count,education',
+       'avg_income,avg_purchase,customer_count,education', true""",
+    ]
+    + [_SUITE_NULLS.format(layer="bronze", t="bronze", c=c, src="customer_purchases") for c in _BUSINESS]
+    + [_SUITE_NULLS.format(layer="silver", t="silver", c=c, src="silver") for c in _SILVER_ALL]
+)

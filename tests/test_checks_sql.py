@@ -31,3 +31,10 @@ def test_full_refresh_and_gold_counts(spark, sf_small):
     con = duck(sf_small)
     assert_same(layers.full_refresh(spark, sf_small), con, sql.FULL_REFRESH)
     assert_same(layers.gold_job(spark, sf_small), con, sql.GOLD_JOB)
+
+
+@pytest.mark.slow
+def test_quality_suite(spark, sf_small):
+    report = layers.quality_suite(spark, sf_small)
+    assert report.count() == 40
+    assert_same(report, duck(sf_small), sql.QUALITY_SUITE)
