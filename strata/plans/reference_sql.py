@@ -511,7 +511,7 @@ TRAIN_TEST_SPLIT = SILVER_ROWS + """
 SELECT purchase_id, ingested_at,
        CAST('0x' || substr(md5('42:' || CAST(purchase_id AS VARCHAR) || ':' || CAST(epoch_us(ingested_at) AS VARCHAR)),
                            1, 15) AS BIGINT) % 10000 < 8000 AS in_train
-FROM silver WHERE NOT isnan(income) AND NOT isnan(purchase_amount)
+FROM silver WHERE CAST(income AS VARCHAR) <> 'nan' AND CAST(purchase_amount AS VARCHAR) <> 'nan'
 """
 
 LABEL_VARIANTS = f"""
@@ -579,3 +579,20 @@ FROM (SELECT DISTINCT education FROM silver)""",
     + [_SUITE_NULLS.format(layer="bronze", t="bronze", c=c, src="customer_purchases") for c in _BUSINESS]
     + [_SUITE_NULLS.format(layer="silver", t="silver", c=c, src="silver") for c in _SILVER_ALL]
 )
+
+# Model rows exclude NaN income or amount; the text comparison keeps the engine from
+# evaluating the NaN test against file statistics.
+INDEX_CATEGORIES = SILVER_ROWS + """
+, m AS (SELECT * FROM silver
+        WHERE CAST(income AS VARCHAR) <> 'nan' AND CAST(purchase_amount AS VARCHAR) <> 'nan'),
+u AS (
+  SELECT 'product_category' AS column_name, product_category AS value FROM m UNION ALL
+  SELECT 'education', education FROM m UNION ALL
+  SELECT 'income_category', income_category FROM m UNION ALL
+  SELECT 'age_group', age_group FROM m
+), c AS (SELECT column_name, value, count(*) AS rows FROM u GROUP BY ALL)
+SELECT column_name, value, rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY value IS NULL, rows DESC, encode(value)) - 1
+            AS DOUBLE) AS label_index
+FROM c
+"""

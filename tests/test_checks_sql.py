@@ -16,6 +16,7 @@ CASES = [
     (layers.check_not_null, sql.CHECK_NOT_NULL),
     (layers.check_date_range, sql.CHECK_DATE_RANGE),
     (model.train_test_split, sql.TRAIN_TEST_SPLIT),
+    (model.index_categories, sql.INDEX_CATEGORIES),
 ]
 
 
