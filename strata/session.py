@@ -1,15 +1,13 @@
-"""Session-level helpers: where jobs keep their working tables and checkpoints.
+"""Where jobs keep their working tables: new folders under the session's shared folder.
 
-Jobs that write intermediate or result tables put them under the shared folder
-the cluster names in ``spark.checkpoint.dir``, so that every executor can read
-them and a lost executor does not lose them. A new, uniquely named sub-folder is
-taken for each run; nothing is ever cleared.
+The folder is the one that ``spark.checkpoint.dir`` names. On a cluster it must be on a file
+system that the driver and all executors share, so that a lost executor loses no stored rows.
+Spark refuses to set this option on a running session, so it is never set or guessed here.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,43 +16,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    It is read from the session. Only when none is configured (a local session, as in
-    tests) does this set one, in a fresh local folder.
-    """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared folder of the session; an error names the missing setting."""
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        root = tempfile.mkdtemp(prefix="strata-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+        raise ValueError(f"this job stores tables: build the session with {CHECKPOINT_CONF} set to a folder that driver and executors share")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local(path), exist_ok=True)
-    return path
-
-
-def _join(root: str, name: str) -> str:
-    return root.rstrip("/") + "/" + name
-
-
-def _local(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
+    """A new path for one run of a job, under the shared folder; whatever writes there creates it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stash(df: DataFrame, name: str) -> DataFrame:
@@ -66,4 +39,4 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = run_dir(spark, name) + "/rows"
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

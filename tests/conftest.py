@@ -16,6 +16,8 @@ from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
 
 
 def data_root() -> str:
