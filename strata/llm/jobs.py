@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, langid, linededup, mixing, neardup, packing, quality, urlfilter
+from strata.llm import decontaminate, langid, linededup, lmscore, mixing, neardup, packing, quality, urlfilter
 from strata.session import stash
 
 URL_RULES = [
@@ -46,6 +46,13 @@ def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return urlfilter.judge(table(spark, source_dir, "pages"), URL_RULES)
 
 
+def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-likelihood of every document by the language model and by word frequencies; a tenth is held out."""
+    docs = table(spark, source_dir, "documents")
+    scores = lmscore.score(docs, docs.where(~held_out(10, 0)))
+    return scores.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     sized = stash(mixing.sizes(table(spark, source_dir, "documents")), "document-sizes")
