@@ -112,7 +112,7 @@ def _tables(languages: list[str], which: np.ndarray, gram: np.ndarray, n: np.nda
         place[known] = np.arange(len(known))
         own = place[context] >= 0
         cell = (place[context[own]] * SYMBOLS + gram[own] % SYMBOLS) * len(languages) + which[own]
-        count = np.bincount(cell, n[own], len(known) * SYMBOLS * len(languages)).astype(np.float32).reshape(-1, *shape)
+        count = np.bincount(cell, n[own], len(known) * SYMBOLS * len(languages)).astype(np.float32).reshape(len(known), *shape)
         lower = chances[row[known % suffix]]
         seen = count > 0
         rest = np.where(seen, 0, lower).sum(axis=1, keepdims=True)
@@ -122,7 +122,7 @@ def _tables(languages: list[str], which: np.ndarray, gram: np.ndarray, n: np.nda
         chance = np.where(seen.any(axis=1, keepdims=True), chance, lower).astype(np.float32)
         row = np.where(place >= 0, len(chances) + place, row[np.arange(SYMBOLS**order) % suffix]).astype(np.int32)
         chances = np.concatenate([chances, chance])
-    return Contexts(languages, row, -np.log2(np.maximum(chances, 1e-12)).reshape(-1, len(languages)))
+    return Contexts(languages, row, -np.log2(np.maximum(chances, 1e-12)).reshape(len(chances) * SYMBOLS, len(languages)))
 
 
 def predict(docs: DataFrame, model: Contexts) -> DataFrame:

@@ -95,6 +95,7 @@ def plain_url(url: str | None) -> tuple[str, str, str | None, str | None]:
 def test_declared_rules_and_mined_combinations(spark):
     rng = random.Random(1)
     urls = [f"http{rng.choice(['', 's'])}://{rng.choice(['', 'www.', 'M.'])}{rng.choice(['shop', 'news'])}.{rng.choice(['org', 'com', 'net'])}{rng.choice(['', '/', '/en/1', '/en/2?x=1', '/es/9', '/de/a.html', '/fr/#top', '?q', '/de'])}" for _ in range(400)]
+    urls += ["http://www.shop.org/es/a.php", "http://shop.net/es/b.php"] * 20
     urls += [None, "", "no scheme/de/", "://", "a://b://c/d", "http://org", "http://xorg/", "http://com/de/\nline?x", "http://" + "a." * 300 + "com/de/" + "x/" * 3000]
     pages = spark.createDataFrame([(i, u, "x", 1) for i, u in enumerate(urls)], "page_id long, url string, host string, rule int")
     got = {r.page_id: r for r in urlfilter.judge(pages, RULES).collect()}
@@ -103,8 +104,8 @@ def test_declared_rules_and_mined_combinations(spark):
         host, path, rule, verdict = plain_url(url)
         assert (got[i].host, got[i].path, got[i].rule) == (host, path, rule)
         assert got[i].verdict == verdict if verdict else got[i].verdict in ("allow", "block")
-    # Every labelled page under /es/ is blocked, so pages of undecided sites there are too.
-    assert {r.verdict for r in got.values() if r.rule is None and r.path.startswith("/es/")} == {"block"}
+    # Every labelled page with this ending is blocked, so those of undecided sites are too.
+    assert {r.verdict for r in got.values() if r.rule is None and r.path.endswith(".php")} == {"block"}
     assert urlfilter.judge(pages.limit(0), RULES).count() == 0
 
 
