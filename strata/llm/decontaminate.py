@@ -91,36 +91,52 @@ class Matcher:
         return {self.items[i][0]: edits for i, edits in found.items()}
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """doc_id, item_id and edits for every document that holds an item."""
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found, block, size = [], [], 0
-    for row in items.toLocalIterator():
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in plain form, about ``block_chars`` characters at a time."""
+    block, size = [], 0
+    for row in benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").toLocalIterator():
         item = plain(row.text)
         if len(item) < MIN_CHARS:
             continue
         if size > block_chars:
-            found.append(_scan(texts, block))
+            yield block
             block, size = [], 0
         block.append((row.item_id, item))
         size += len(item)
-    return reduce(DataFrame.unionAll, [*found, _scan(texts, block)])
+    if block:
+        yield block
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """doc_id, item_id and edits for every document that holds an item."""
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    schema = "doc_id long, item_id long, edits int"
+
+    def scan(block: list[tuple[int, str]]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(block)
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = Matcher(shared.value)
+            for batch in batches:
+                rows = [(doc.as_py(), *hit) for doc, text in zip(batch.column("doc_id"), batch.column("text")) for hit in matcher.find(plain(text.as_py())).items()]
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32()))], ["doc_id", "item_id", "edits"])
+
+        return texts.mapInArrow(find, schema)
+
+    return reduce(DataFrame.unionAll, map(scan, _blocks(benchmark, block_chars)), docs.sparkSession.createDataFrame([], schema))
 
 
-def _scan(texts: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(items)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents that hold no item, with all their columns; no shuffle."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = Matcher(shared.value) if shared.value else None
-        for batch in batches:
-            rows = [(doc.as_py(), *hit) for doc, text in zip(batch.column("doc_id"), batch.column("text")) for hit in (matcher.find(plain(text.as_py())) if matcher else {}).items()]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int32()))], ["doc_id", "item_id", "edits"])
+    def clean_of(docs: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
-    return texts.mapInArrow(scan, "doc_id long, item_id long, edits int")
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matcher = Matcher(shared.value)
+            for batch in batches:
+                yield batch.filter(pa.array([not matcher.find(plain(text.as_py() or "")) for text in batch.column("text")], pa.bool_()))
 
+        return docs.mapInArrow(select, docs.schema)
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no item, with all their columns."""
-    hits = find_items(docs, benchmark).select(F.col("doc_id").alias("hit")).distinct()
-    return docs.join(hits, docs["doc_id"] == hits["hit"], "left_anti")
+    return reduce(clean_of, _blocks(benchmark, block_chars), docs)

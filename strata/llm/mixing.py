@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.textarrays import run_sums, slices
 from strata.llm.textstats import IS_SYMBOL
@@ -30,25 +31,31 @@ from strata.session import stash
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 SLICE_ROWS = 100_000
+BROADCAST_SOURCES = 100_000
 LEAST_WEIGHT = 0.1
 
 
-def sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size in words, and as weight the share of words that hold no symbol, at least ``LEAST_WEIGHT``."""
+def _measured(docs: DataFrame, size: str, weight: str) -> DataFrame:
+    """Add the size in words, and as weight the share of words that hold no symbol, at least ``LEAST_WEIGHT``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, weight = [], []
+            words_of, clean = [np.zeros(0, np.int64)], [np.zeros(0)]
             for texts in slices(batch.column("text")):
                 start, end, words = texts.words()
                 symbols = np.concatenate([[0], np.cumsum(IS_SYMBOL[texts.data])])
-                size.append(np.diff(words))
-                weight.append(1 - run_sums((symbols[end] > symbols[start]).astype(np.int8), words) / np.maximum(size[-1], 1))
-            columns = [batch.column("doc_id"), batch.column("source"), *(pa.array(np.concatenate(x) if x else [], t) for x, t in ((size, pa.int64()), (weight, pa.float64())))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "size", "weight"])
+                words_of.append(np.diff(words))
+                clean.append(1 - run_sums((symbols[end] > symbols[start]).astype(np.int8), words) / np.maximum(words_of[-1], 1))
+            more = [pa.array(np.concatenate(words_of)), pa.array(np.maximum(np.concatenate(clean), LEAST_WEIGHT))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, size, weight])
+
+    return docs.mapInArrow(measure, T.StructType([*docs.schema, T.StructField(size, T.LongType()), T.StructField(weight, T.DoubleType())]))
+
 
-    out = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    return out.mapInArrow(measure, "doc_id long, source string, size long, weight double").withColumn("weight", F.greatest("weight", F.lit(LEAST_WEIGHT)))
+def sizes(docs: DataFrame) -> DataFrame:
+    """doc_id, source, size in words, and weight by quality."""
+    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
+    return _measured(wanted, "size", "weight").drop("text")
 
 
 def targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -72,16 +79,16 @@ def targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: in
     return share.select("source", "source_size", "rows", F.when(F.col("full"), F.col("limit").cast("double")).otherwise(level * F.col("share")).alias("target"))
 
 
-def _key(seed: int) -> Column:
+def _key(doc_id: Column, weight: Column, seed: int) -> Column:
     """The exponential key over the weight, mapped in order onto 0 to 1 so that no part gets over 1 / LEAST_WEIGHT times its share."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11).cast("double") + 1) * F.lit(2.0**-53)
-    return 1 - F.exp(F.log(uniform) * LEAST_WEIGHT / F.col("weight"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(doc_id.cast("long"), F.lit(seed)), 11).cast("double") + 1) * F.lit(2.0**-53)
+    return 1 - F.exp(F.log(uniform) * LEAST_WEIGHT / weight)
 
 
 def mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
-    """Add source_size, target and taken (words of the document in the mix, repeats counted)."""
+    """Add source_size, target, epochs, whether the document is chosen once more, and taken (its words in the mix, repeats counted)."""
     goal = targets(sized, weights, max_epochs)
-    rows = sized.withColumn("key", _key(seed))
+    rows = sized.withColumn("key", _key(F.col("doc_id"), F.col("weight"), seed))
     joined = rows.join(goal, rows["source"].eqNullSafe(goal["source"])).drop(goal["source"])
     parts = F.ceil(F.col("rows") / SLICE_ROWS)
     joined = joined.withColumn("slice", F.least(F.floor(F.col("key") * parts), parts - 1))
@@ -93,15 +100,24 @@ def mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int =
     end = F.col("before") + F.sum("size").over(running)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - epochs * F.col("source_size")
-    chosen = (end - F.col("size") / 2 <= rest) & (rest > 0)
-    taken = F.col("size") * (epochs + F.when(chosen, 1).otherwise(0))
-    return placed.withColumn("taken", taken.cast("long")).drop("rows", "key", "slice", "before")
+    placed = placed.withColumn("epochs", epochs.cast("int")).withColumn("chosen", (end - F.col("size") / 2 <= rest) & (rest > 0))
+    return placed.withColumn("taken", F.col("size") * (F.col("epochs") + F.col("chosen").cast("int"))).drop("rows", "slice", "before")
 
 
 def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
-    """The mixed corpus: every document as many times as the mix takes it, with all its columns."""
+    """The mixed corpus: every document as many times as the mix takes it, with all its columns.
+
+    The chosen documents of a source are those up to a last key, so the texts need no join by document:
+    only one row per source is joined, by broadcast while there are at most ``BROADCAST_SOURCES``.
+    """
     mixed = mix(stash(sizes(docs), "document-sizes"), weights, max_epochs, seed)
-    times = mixed.where("taken > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max(F.expr("taken div size")).cast("int").alias("times"))
-    joined = docs.join(times, docs["doc_id"] == times["taken_id"])
-    copies = F.explode(F.array_repeat(F.lit(0), times["times"]))
-    return joined.select(*(docs[c] for c in docs.columns), copies.alias("__copy")).drop("__copy")
+    last = F.max(F.when(F.col("chosen"), F.struct("key", "doc_id"))).alias("__last")
+    cuts = stash(mixed.groupBy(F.col("source").alias("__source")).agg(F.max("epochs").alias("__epochs"), last), "source-cuts")
+    if cuts.count() <= BROADCAST_SOURCES:
+        cuts = F.broadcast(cuts)
+    measured = _measured(docs, "__size", "__weight")
+    joined = measured.join(cuts, measured["source"].cast("string").eqNullSafe(cuts["__source"]))
+    key = _key(F.col("doc_id"), F.col("__weight"), seed)
+    chosen = (key < F.col("__last.key")) | ((key == F.col("__last.key")) & (F.coalesce("doc_id", F.col("__last.doc_id")) <= F.col("__last.doc_id")))
+    times = F.when(F.col("__size") > 0, F.col("__epochs") + F.coalesce(chosen, F.lit(False)).cast("int")).otherwise(0)
+    return joined.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.dartminhash import signatures
+from strata.llm.idfilter import may_hold, without
 from strata.llm.textarrays import LOWER, Texts, mix, run_sums, slices
 from strata.session import stash
 
@@ -134,8 +135,8 @@ def links(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tu
 def near_duplicate_links(ones: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of similar representatives that connect every class."""
     members = stash(_buckets(ones), "near-duplicate-buckets")
-    wanted = members.select("rep").distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(wanted, "rep")
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
+    texts = texts.where(may_hold(members.select("rep"), texts["rep"]))
     sets = members.join(_shingle_sets(texts), "rep")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -180,5 +181,5 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Of every class the document with the smallest id, with all its columns."""
-    copies = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    copies = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
+    return without(docs, stash(copies, "copies"))
