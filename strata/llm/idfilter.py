@@ -9,34 +9,38 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 26
 
 
-def _slot(ids: Column) -> Column:
+def slot(ids: Column) -> Column:
     return F.pmod(F.xxhash64(ids.cast("long")), F.lit(BITS))
 
 
-def may_hold(ids: DataFrame, asked: Column) -> Column:
-    """Whether ``asked`` may be among the ids in the only column of ``ids``."""
-    slot = ids.select(_slot(ids[0]).alias("slot"))
-    words = slot.groupBy(F.shiftright("slot", 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(BITS // 32, dtype=np.uint32)
-    bitmap[words.column("at").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
-    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+def bitmap(ids: DataFrame) -> Broadcast[np.ndarray]:
+    """The slots of the ids in the only column of ``ids``, 32 to a number."""
+    slots = ids.select(slot(ids[0]).alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toArrow()
+    filled = np.zeros(BITS // 32, dtype=np.uint32)
+    filled[words.column("at").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
+    return ids.sparkSession.sparkContext.broadcast(filled)
 
-    @F.pandas_udf("boolean")
-    def hit(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series((shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
 
-    return hit(_slot(asked))
+def hits(filled: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (filled[slots >> 5] >> (slots & 31).astype(np.uint32) & 1).astype(bool)
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is not in the only column of ``ids``; a NULL id stays."""
-    hit = may_hold(ids, docs["doc_id"])
+    shared = bitmap(ids)
+
+    @F.pandas_udf("boolean")
+    def may_be_in(slots: pd.Series) -> pd.Series:
+        return pd.Series(hits(shared.value, slots.to_numpy()))
+
+    hit = may_be_in(slot(docs["doc_id"]))
     unsure, ids = docs.where(hit), ids.toDF("__id")
     return docs.where(~hit).unionAll(unsure.join(ids, unsure["doc_id"] == ids["__id"], "left_anti"))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.dartminhash import signatures
-from strata.llm.idfilter import may_hold, without
+from strata.llm.idfilter import bitmap, hits, slot, without
 from strata.llm.textarrays import LOWER, Texts, mix, run_sums, slices
 from strata.session import stash
 
@@ -91,9 +91,13 @@ def _buckets(ones: DataFrame) -> DataFrame:
     return other.select("bucket", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "rep")
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
+def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """rep and its shingles for the wanted ids, and for a few others that share a slot with one."""
+    shared = bitmap(wanted)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(hits(shared.value, batch.column("slot").to_numpy())))
             for texts in slices(batch.column("text")):
                 value, owner = shingles(texts)
                 at = np.searchsorted(owner, np.arange(len(texts) + 1))
@@ -101,7 +105,8 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
                 sets = [np.unique(short[a:b]).tobytes() for a, b in zip(at, at[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("rep").slice(texts.first, len(texts)), pa.array(sets, pa.binary())], ["rep", "set"])
 
-    return docs.mapInArrow(measure, "rep long, set binary")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("rep"), "text", slot(docs["doc_id"]).alias("slot"))
+    return texts.mapInArrow(measure, "rep long, set binary")
 
 
 def links(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -135,9 +140,7 @@ def links(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tu
 def near_duplicate_links(ones: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of similar representatives that connect every class."""
     members = stash(_buckets(ones), "near-duplicate-buckets")
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text")
-    texts = texts.where(may_hold(members.select("rep"), texts["rep"]))
-    sets = members.join(_shingle_sets(texts), "rep")
+    sets = members.join(_shingle_sets(docs, members.select("rep")), "rep")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("rep").to_numpy(), return_index=True)

@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 from strata.llm.textarrays import Texts, slices
 
 ROW_IDS = 2048
-GROUP_IDS = 1 << 22
-CACHE_ENTRIES = 400_000
+GROUP_IDS = 1 << 21
+CACHE_ENTRIES = 200_000
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -179,7 +179,7 @@ def packed_rows(docs: DataFrame, rank_file: str | None = None, row_ids: int = RO
 
         for batch in batches:
             keys = batch.column("doc_id").to_pylist()
-            for texts in slices(batch.column("text"), 1 << 22):
+            for texts in slices(batch.column("text"), 1 << 20):
                 ids += encoder.ids(texts)
                 names += keys[texts.first : texts.first + len(texts)]
                 size = sum(map(len, ids[-len(texts) :])) + size
