@@ -101,11 +101,13 @@ class Hasher:
 
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
     """The texts of a string column (NULL as empty) in slices of about ``most`` bytes."""
-    column = column.cast(pa.large_string()).fill_null("")
+    if column.null_count:
+        column = column.fill_null("")
     if not len(column):
         return
     _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+    at = np.frombuffer(offsets, dtype=np.int64 if pa.types.is_large_string(column.type) else np.int32)
+    at = at[column.offset : column.offset + len(column) + 1].astype(np.int64)
     flat = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, dtype=np.uint8)
     row = 0
     while row < len(column):
