@@ -82,8 +82,9 @@ class Contexts:
 def learn(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Contexts:
     """Count contexts in Spark over texts with a ``lang``; only the counts reach the driver."""
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id").alias("draw"))
-    share = rows.groupBy("lang").agg((F.lit(docs_per_language) / F.count(F.lit(1))).alias("share"))
-    chosen = rows.join(share, "lang").where(F.pmod("draw", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    number = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    below = [F.when(F.col("lang") == lang, F.lit((1 << 30) * docs_per_language / n)) for lang, n in number.items()]
+    chosen = rows.where(F.pmod("draw", F.lit(1 << 30)) < F.coalesce(*below, F.lit(0.0)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
