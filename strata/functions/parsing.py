@@ -3,7 +3,7 @@
 A field binds only when its whole text has the expected form; anything else
 (thousands separators, decimal commas, exponents, words, placeholders, other
 date layouts) yields NULL. Only blanks and tabs around a number or date are
-tolerated. All checks are JVM-side regular expressions and ``try_`` casts, so
+tolerated; a line break is not. All checks are JVM-side regular expressions and ``try_`` casts, so
 binding stays inside whole-stage code generation.
 """
 
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -23,7 +23,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_blanks(col: Column | str) -> Column:
     """Remove leading and trailing spaces and tabs (nothing else)."""
-    return F.regexp_replace(_c(col), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_c(col), r"^[ \t]+|[ \t]+\z", "")
 
 
 def bind_int(col: Column | str) -> Column:

@@ -122,22 +122,3 @@ def latest_version(df: DataFrame, key: str, order_column: str) -> DataFrame:
     picked = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order_column)).alias("_row")
     out = df.groupBy(key).agg(F.max(order_column).alias(order_column), picked)
     return out.select(key, order_column, "_row.*").select(*df.columns)
-
-
-def filter_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Rows with ``lo <= column <= hi``, both ends included."""
-    return df.where(F.col(column).between(lo, hi))
-
-
-def filter_positive(df: DataFrame, column: str) -> DataFrame:
-    """Rows with ``column > 0``; zero is dropped."""
-    return df.where(F.col(column) > 0)
-
-
-def filter_non_negative(df: DataFrame, column: str) -> DataFrame:
-    """Rows with ``column >= 0``; zero is kept."""
-    return df.where(F.col(column) >= 0)
-
-
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns)

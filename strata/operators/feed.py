@@ -62,37 +62,25 @@ def dedup_by_reference(typed: DataFrame) -> DataFrame:
 def feed_quality(bound: DataFrame) -> DataFrame:
     """Per feed file: lines, bound and rejected lines, lines read twice, receipt span and top reason.
 
-    Lines are first counted per (file, line, reason); both the per-file measures and
-    the reason ranking are built from that one aggregate, whose shuffle Spark reuses,
-    so the feed is scanned and bound once.
+    Lines read twice are equal rows, so (file, line, reason) has one group per distinct line.
+    Those groups are added up per (file, reason) and then per file: one scan and no join.
     """
     lines = bound.groupBy("feed_file", "line_no", "reason").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("received_at").alias("_first"),
-        F.max("received_at").alias("_last"),
+        F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"), F.max("received_at").alias("_last")
     )
-    per_file = lines.groupBy("feed_file").agg(
+    by_reason = lines.groupBy("feed_file", "reason").agg(
+        F.sum("_n").alias("_n"),
+        F.count(F.lit(1)).alias("_distinct"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+    rejected = F.col("reason").isNotNull()
+    return by_reason.groupBy("feed_file").agg(
         F.sum("_n").alias("lines"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("_n"))), F.lit(0)).alias("bound"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNotNull(), F.col("_n"))), F.lit(0)).alias("rejected"),
-        F.count_distinct("line_no").alias("_distinct_lines"),
+        F.coalesce(F.sum(F.when(~rejected, F.col("_n"))), F.lit(0)).alias("bound"),
+        F.coalesce(F.sum(F.when(rejected, F.col("_n"))), F.lit(0)).alias("rejected"),
+        (F.sum("_n") - F.sum("_distinct")).alias("repeated"),
         F.min("_first").alias("first_received"),
         F.max("_last").alias("last_received"),
-    )
-    reasons = (
-        lines.where(F.col("reason").isNotNull())
-        .groupBy("feed_file", "reason")
-        .agg(F.sum("_n").alias("_n"))
-        .groupBy("feed_file")
-        .agg(F.min(F.struct((-F.col("_n")).alias("neg"), F.col("reason"))).alias("_top"))
-    )
-    return per_file.join(reasons, "feed_file", "left").select(
-        "feed_file",
-        F.col("lines").cast("long").alias("lines"),
-        F.col("bound").cast("long").alias("bound"),
-        F.col("rejected").cast("long").alias("rejected"),
-        (F.col("lines") - F.col("_distinct_lines")).cast("long").alias("repeated"),
-        "first_received",
-        "last_received",
-        F.col("_top.reason").alias("top_reason"),
+        F.min(F.when(rejected, F.struct((-F.col("_n")).alias("neg"), F.col("reason"))))["reason"].alias("top_reason"),
     )

@@ -174,13 +174,3 @@ def revenue_by_source_system(clean: DataFrame, batches: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.count_distinct("batch_id").alias("batches"),
     )
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row: the number of rows, as a distributed aggregate."""
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def column_extent(df: DataFrame, column: str) -> DataFrame:
-    """One row: the global minimum and maximum of a column, in one aggregate."""
-    return df.agg(F.min(column).alias("min_value"), F.max(column).alias("max_value"))

@@ -9,6 +9,7 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,8 +132,11 @@ def gold_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_gold(spark, store)
 
 
-def refresh(spark: SparkSession, landed: DataFrame, store: Store) -> DataFrame:
-    """Rebuild bronze, silver and gold in order; stop at the first layer that fails."""
+def refresh(spark: SparkSession, landed: DataFrame, store: Store, errors: list[Exception] | None = None) -> DataFrame:
+    """Rebuild bronze, silver and gold in order; stop at the first layer that fails.
+
+    The error is logged, and added to ``errors`` when the caller gives a list.
+    """
     results: list[tuple[str, str, int | None]] = []
     steps = [
         ("bronze", lambda: land_bronze(spark, landed, store).count()),
@@ -142,7 +146,10 @@ def refresh(spark: SparkSession, landed: DataFrame, store: Store) -> DataFrame:
     for layer, step in steps:
         try:
             results.append((layer, "ok", int(step())))
-        except Exception:
+        except Exception as exc:
+            logging.getLogger(__name__).exception("refresh of %s stopped at %s", store.root, layer)
+            if errors is not None:
+                errors.append(exc)
             results.append((layer, "failed", None))
             break
     return spark.createDataFrame(results, "layer string, status string, rows_written bigint")
@@ -175,8 +182,7 @@ def compact_store(spark: SparkSession, store: Store, extra: dict[str, str] | Non
             rows = spark.read.parquet(dst).count()
             report.append((name, "ok", rows, before, tables.total_files(spark, dst), None))
         except Exception as exc:
-            message = (str(exc).strip().splitlines() or [type(exc).__name__])[0][:500] or type(exc).__name__
-            report.append((name, "failed", None, None, None, message))
+            report.append((name, "failed", None, None, None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(
         report,
         "table_name string, status string, rows bigint, files_before bigint, files_after bigint, error string",
@@ -234,6 +240,11 @@ def quality_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def require_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality run for a scheduler: the report is stored first, then a failed check fails the job."""
+    return quality.require(quality_suite(spark, source_dir))
+
+
 def _silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_purchases(landing.purchases(spark, source_dir))
 

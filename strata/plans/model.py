@@ -72,7 +72,7 @@ def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
 def evaluate_rmse(spark: SparkSession, source_dir: str) -> DataFrame:
     """RMSE over the model rows of predicting each row by its product category's mean amount."""
     rows = _model_rows(spark, source_dir)
-    return reg.rmse(reg.group_mean_predictions(rows, rows))
+    return reg.group_mean_rmse(rows)
 
 
 @dataclass
@@ -101,7 +101,8 @@ def train_from_silver(spark: SparkSession, silver: DataFrame, folder: str,
     featured = reg.split_flag(feat.transform_features(feature_model, rows)).select(
         *_KEY, "product_category", "features", schema.LABEL_COLUMN, "in_train"
     )
-    featured.repartition(spark.sparkContext.defaultParallelism).write.mode("overwrite").parquet(featured_path)
+    tasks = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    featured.repartition(tasks).write.mode("overwrite").parquet(featured_path)
     featured = spark.read.parquet(featured_path)
     forest = reg.train_forest(featured.where("in_train"), num_trees=num_trees, max_depth=max_depth)
     return TrainedModel(feature_model, forest, featured, folder)

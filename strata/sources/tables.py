@@ -3,11 +3,16 @@
 Storage split. Directory names cannot hold every string byte for byte (empty
 text becomes NULL, long values exceed name limits, some characters are
 escaped), so a table split by a column is written with a derived key column
-``<column>_part``: the value itself when it is a short safe identifier, else a
-hash of it. The real column stays in the data files and comes back unchanged;
-rows with equal values always share a directory. Readers drop the key columns
+``<column>_part``: the value itself when it is a declared label, else one of
+``OTHER_PARTS`` directories by its hash, so dirty labels never add directories. The
+real column stays in the data files and comes back unchanged; rows with equal
+values always share a directory. Readers drop the key columns
 and return the declared columns in order.
 
+Replacement. A table is first written in full beside the old one; only then do the two
+change places by renaming. A failed write leaves the old rows where they were. The
+replaced copy stays beside the table under its own name; nothing is deleted.
+
 Compaction. Each storage partition is rewritten into ``ceil(rows / target)``
 files, never more than it had. Rows are routed to (partition, slot) pairs, so a
 partition holding a large share of the table is written by many tasks at once
@@ -17,20 +22,24 @@ instead of one.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata import schema
+
 PART_SUFFIX = "_part"
-_SAFE = r"^[a-z0-9_\-]{1,64}$"
+KNOWN_LABELS = [*schema.EDUCATION_LEVELS, *schema.PRODUCT_CATEGORIES, *schema.INCOME_LABELS]
+OTHER_PARTS = 16
 
 
 def storage_key(col: Column | str) -> Column:
-    """The directory key of a value: itself when safe, else ``h<md5 prefix>``; NULL stays NULL."""
+    """The directory key of a value: itself when declared, else ``h0`` to ``h15`` by hash; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(_SAFE), c).otherwise(F.concat(F.lit("h"), F.substring(F.md5(c), 1, 20)))
+    return F.when(c.isin(KNOWN_LABELS), c).when(c.isNotNull(), F.concat(F.lit("h"), F.pmod(F.xxhash64(c), F.lit(OTHER_PARTS))))
 
 
 def conform(df: DataFrame, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
@@ -48,14 +57,6 @@ def conform(df: DataFrame, schema: T.StructType, required: Sequence[str] = ()) -
     return df.select(*cols)
 
 
-def rebalance(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over tasks; contents are unchanged.
-
-    Without a count, adaptive execution picks partition sizes from the data.
-    """
-    return df.repartition(partitions) if partitions else df.hint("rebalance")
-
-
 def cluster_by_keys(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Send equal keys to the same task, so each storage partition is written by few tasks.
 
@@ -83,10 +84,7 @@ def write_table(
     out = df.withColumns({p: storage_key(c) for p, c in zip(parts, partition_by)})
     if parts and rebalance:
         out = cluster_by_keys(out, parts)
-    writer = out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.save(path)
+    replace_table(df.sparkSession, path, out.write.format(fmt).partitionBy(*parts).save)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
@@ -126,6 +124,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Write a table beside ``path`` and let it take that place once it is complete."""
+    jvm = spark.sparkContext._jvm
+    place = lambda name: jvm.org.apache.hadoop.fs.Path(name)
+    run = uuid.uuid4().hex[:12]
+    new, old = f"{path.rstrip('/')}-new-{run}", f"{path.rstrip('/')}-replaced-{run}"
+    write(new)
+    fs = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    had = fs.exists(place(path))
+    if had and not fs.rename(place(path), place(old)):
+        raise OSError(f"cannot set the old table at {path} aside; the new rows are in {new}")
+    if not fs.rename(place(new), place(path)):
+        if had:
+            fs.rename(place(old), place(path))
+        raise OSError(f"cannot put the new rows in {new} in place of {path}")
+    spark.catalog.refreshByPath(path)
+
+
 class SchemaMismatch(ValueError):
     """A write would change a table's stored schema."""
 
@@ -143,7 +159,7 @@ def write_schema_checked(spark: SparkSession, df: DataFrame, path: str, fmt: str
         stored = spark.read.format(fmt).load(path).schema
         if _shape(stored) != _shape(df.schema):
             raise SchemaMismatch(f"schema of {path} is {_shape(stored)}, new rows have {_shape(df.schema)}")
-    df.write.format(fmt).mode("overwrite").save(path)
+    replace_table(spark, path, df.write.format(fmt).save)
 
 
 def _norm_path(p: str) -> str:
@@ -202,18 +218,16 @@ def compact(
         F.least(F.col("_files"), F.ceil(F.col("_rows") / F.lit(target_rows_per_file)).cast("long")),
     )
     slot_counts = stats.withColumn("_slots", slots).select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_slots")
+    # One row per directory, and their number is bounded, so the table itself is shuffled once.
     # Null-safe: the partition of NULL values gets its own slot count like any other.
     on = [keyed[k].eqNullSafe(slot_counts[f"_s_{k}"]) for k in keys]
     routed = (
-        keyed.join(slot_counts, on, "left")
+        keyed.join(F.broadcast(slot_counts), on, "left")
         .drop(*[f"_s_{k}" for k in keys])
         .withColumn("_slot", F.pmod(F.xxhash64(*data_cols), F.col("_slots")))
         .repartition(*[F.col(k) for k in keys], F.col("_slot"))
     )
-    writer = routed.select(*data_cols, *parts).write.format(fmt).mode("overwrite")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.save(dst)
+    replace_table(spark, dst, routed.select(*data_cols, *parts).write.format(fmt).partitionBy(*parts).save)
     return stats.drop("_whole")
 
 
