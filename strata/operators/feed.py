@@ -84,3 +84,21 @@ def feed_quality(bound: DataFrame) -> DataFrame:
         F.max("_last").alias("last_received"),
         F.min(F.when(rejected, F.struct((-F.col("_n")).alias("neg"), F.col("reason"))))["reason"].alias("top_reason"),
     )
+
+
+def register_records(records: DataFrame, registered: DataFrame) -> DataFrame:
+    """Feed records with the purchase and customer registered under their reference; NULL ids when there is none.
+
+    A reference registered several times stands for its smallest purchase.
+    """
+    named = registered.where(F.col("purchase_id").isNotNull()).groupBy("external_ref")
+    one = named.agg(F.min(F.struct("purchase_id", "customer_id")).alias("_r"))
+    return records.join(one, "external_ref", "left").select("*", "_r.purchase_id", "_r.customer_id").drop("_r")
+
+
+def new_purchases(records: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Registered records whose purchase is not in bronze yet, as bronze rows without a batch."""
+    rows = records.where(F.col("purchase_id").isNotNull()).withColumns(
+        {"batch_id": F.lit(None).cast("long"), "ingested_at": F.col("received_at")}
+    )
+    return rows.join(bronze.select("purchase_id"), "purchase_id", "left_anti").select(*schema.PURCHASE_COLUMNS)

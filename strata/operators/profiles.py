@@ -95,8 +95,11 @@ def profile_history(changes: DataFrame) -> DataFrame:
     return hist.withColumn("is_current", F.col("valid_to").isNull() & (F.col("op") != "delete"))
 
 
-def attach_profile(purchases: DataFrame, history: DataFrame) -> DataFrame:
-    """Each purchase with the buyer's profile as it stood at the end of the purchase day.
+def profiles_by_day(purchases: DataFrame, history: DataFrame) -> DataFrame:
+    """For each customer and purchase day, the profile as it stood at the end of that day.
+
+    Days on which the customer had no profile, or a deleted one, have no row: a shared guest
+    account that never had a profile meets nothing in a later join.
 
     The profile at the end of day D is the last change made before day D+1 began, that
     is the last change whose UTC day is at most D. Both sides are therefore reduced to
@@ -104,7 +107,7 @@ def attach_profile(purchases: DataFrame, history: DataFrame) -> DataFrame:
     change of each (customer, day), both pre-aggregated on the mappers. A per-customer
     window over those day rows (bounded by the calendar, even for a shared guest
     account or a customer with a huge change log) carries the last change forward to
-    each probe day, and the result is joined back to the purchases on (customer, day).
+    each probe day.
     """
     probes = (
         purchases.where(F.col("customer_id").isNotNull() & F.col("purchase_date").isNotNull())
@@ -131,16 +134,31 @@ def attach_profile(purchases: DataFrame, history: DataFrame) -> DataFrame:
     looked_up = (
         probes.unionByName(day_last)
         .withColumn("_asof", F.last("_p", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 1)
+        .where((F.col("_kind") == 1) & (F.col("_asof.op") != "delete"))
     )
-    live = F.col("_asof.op") != "delete"
-    lookup = looked_up.select(
+    return looked_up.select(
         "customer_id",
         F.col("_day").alias("purchase_date"),
-        F.when(live, F.col("_asof.age")).alias("profile_age"),
-        F.when(live, F.col("_asof.income")).alias("profile_income"),
-        F.when(live, F.col("_asof.education")).alias("profile_education"),
+        F.col("_asof.age").alias("profile_age"),
+        F.col("_asof.income").alias("profile_income"),
+        F.col("_asof.education").alias("profile_education"),
     )
+
+
+def attach_profile(purchases: DataFrame, history: DataFrame) -> DataFrame:
+    """Each purchase with the buyer's profile at the end of the purchase day; NULLs when there is none."""
+    lookup = profiles_by_day(purchases, history)
     return purchases.select("purchase_id", "ingested_at", "customer_id", "purchase_date").join(
         lookup, ["customer_id", "purchase_date"], "left"
     ).select("purchase_id", "ingested_at", "customer_id", "profile_age", "profile_income", "profile_education")
+
+
+def fill_from_profile(purchases: DataFrame, history: DataFrame) -> DataFrame:
+    """Purchases with NULL ages, incomes and education levels taken from the buyer's profile of that day.
+
+    ``filled_columns`` names the columns that were filled. Only NULLs are replaced.
+    """
+    filled = [F.when(F.col(a).isNull() & F.col(f"profile_{a}").isNotNull(), F.lit(a)) for a in _ATTRS]
+    joined = purchases.join(profiles_by_day(purchases, history), ["customer_id", "purchase_date"], "left")
+    marked = joined.withColumn("filled_columns", F.array_compact(F.array(*filled)))
+    return marked.withColumns({a: F.coalesce(a, f"profile_{a}") for a in _ATTRS}).select(*purchases.columns, "filled_columns")

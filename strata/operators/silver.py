@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata import schema
 from strata.operators.cleaning import deduplicate_records, keep_valid
 from strata.operators.enrich import derive_columns
+from strata.operators.profiles import fill_from_profile
 
 
 def clean_purchases(bronze: DataFrame) -> DataFrame:
@@ -31,3 +32,16 @@ def clean_purchases(bronze: DataFrame) -> DataFrame:
 def model_rows(silver: DataFrame) -> DataFrame:
     """Silver rows usable for training: income and amount are not NaN."""
     return silver.where(~F.isnan("income") & ~F.isnan("purchase_amount"))
+
+
+def clean_filled_purchases(bronze: DataFrame, history: DataFrame) -> DataFrame:
+    """Silver rows as by :func:`clean_purchases`, after missing values were filled from profiles.
+
+    Copies of a record miss the same values, so records with gaps are told apart before the
+    copies are merged, and only they meet the profiles in a join.
+    """
+    gaps = F.col("age").isNull() | F.col("income").isNull() | F.col("education").isNull()
+    whole = clean_purchases(bronze.where(~gaps)).withColumn("filled_columns", F.array().cast("array<string>"))
+    open_ = deduplicate_records(bronze.where(gaps), schema.RECORD_COLUMNS, "ingested_at", ["batch_id"])
+    filled = derive_columns(keep_valid(fill_from_profile(open_, history)))
+    return whole.unionByName(filled.select(*schema.SILVER_COLUMNS, "filled_columns"))

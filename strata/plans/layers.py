@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata import schema
-from strata.operators import quality, summaries
+from strata.operators import feed, quality, summaries
 from strata.operators.silver import clean_purchases
-from strata.session import run_dir
+from strata.session import run_dir, stash
 from strata.sources import landing, tables
 
 GOLD_SUMMARIES = {
@@ -51,6 +51,14 @@ class Store:
     def bronze(self) -> str:
         return f"{self.root}/bronze/customer_purchases"
 
+    @property
+    def unregistered(self) -> str:
+        return f"{self.root}/bronze/unregistered_feed"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/silver/quarantined_purchases"
+
     @property
     def silver_staged(self) -> str:
         return f"{self.root}/silver/customer_purchases_written"
@@ -195,6 +203,28 @@ def compact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return compact_store(spark, store, {"missing": f"{store.root}/missing"})
 
 
+def merge_feed(spark: SparkSession, records: DataFrame, registered: DataFrame, store: Store) -> None:
+    """Append feed records to bronze whose purchases have not landed; merging the same feed again adds nothing.
+
+    Records whose reference is not registered go to ``<root>/bronze/unregistered_feed``.
+    """
+    known = stash(feed.register_records(records, registered), "registered-records")
+    bronze = tables.read_table(spark, store.bronze, schema.PURCHASE_SCHEMA)
+    tables.append_rows(stash(feed.new_purchases(known, bronze), "new-purchases"), store.bronze, BRONZE_SPLIT)
+    unknown = known.where(F.col("purchase_id").isNull()).drop("purchase_id", "customer_id")
+    tables.write_table(unknown, store.unregistered)
+
+
+def feed_to_bronze_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land bronze, merge the partner feed into it twice, and return it: the second merge finds nothing new."""
+    store = new_store(spark, "feed_merge")
+    land_bronze(spark, landing.purchases(spark, source_dir), store)
+    records = stash(feed.dedup_by_reference(feed.typed_lines(feed.bind_lines(landing.purchase_feed(spark, source_dir)))), "feed-records")
+    for _ in range(2):
+        merge_feed(spark, records, landing.partner_purchases(spark, source_dir), store)
+    return tables.read_table(spark, store.bronze, schema.PURCHASE_SCHEMA)
+
+
 # ---- quality ----------------------------------------------------------------------------
 
 
@@ -245,6 +275,32 @@ def require_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.require(quality_suite(spark, source_dir))
 
 
+def publish_silver(spark: SparkSession, silver: DataFrame, store: Store, years: tuple[int, int] = (2020, 2024)) -> DataFrame:
+    """Replace the silver table by the rows that pass its checks; return it as stored.
+
+    Rows with a NULL or a date outside ``years`` go to the quarantine table, with the names of their NULL columns and
+    ``date_range`` as ``reasons``. The new table is checked before it takes the old one's place. The report is
+    stored in any case; a failed check other than the row count raises, and readers keep the old table.
+    """
+    outside = ~F.year("purchase_date").between(*years)
+    reasons = [F.when(F.col(c).isNull(), F.lit(c)) for c in schema.SILVER_COLUMNS] + [F.when(outside, F.lit("date_range"))]
+    judged = stash(silver.withColumn("reasons", F.array_compact(F.array(*reasons))), "judged-purchases")
+
+    def check(new: str) -> None:
+        report = stash(silver_checks(tables.read_table(spark, new), years=years), "silver-report")
+        report.write.mode("append").parquet(f"{store.root}/silver/reports")
+        quality.require(report.where("check_name != 'min_rows'"))
+
+    tables.write_table(judged.where(F.size("reasons") > 0), store.quarantine)
+    tables.write_table(judged.where(F.size("reasons") == 0).drop("reasons"), store.silver, SILVER_SPLIT, check=check)
+    return tables.read_table(spark, store.silver, SILVER_SCHEMA)
+
+
+def publish_checked_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the cleaned purchases that pass the silver checks."""
+    return publish_silver(spark, _silver_rows(spark, source_dir), new_store(spark, "checked_silver"))
+
+
 def _silver_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_purchases(landing.purchases(spark, source_dir))
 

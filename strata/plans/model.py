@@ -93,6 +93,13 @@ def train_from_silver(spark: SparkSession, silver: DataFrame, folder: str,
     stored, because the forest scans them once per tree level and each stored
     partition is one task of every scan.
     """
+    feature_model, featured = featured_rows(spark, silver, folder)
+    forest = reg.train_forest(featured.where("in_train"), num_trees=num_trees, max_depth=max_depth)
+    return TrainedModel(feature_model, forest, featured, folder)
+
+
+def featured_rows(spark: SparkSession, silver: DataFrame, folder: str) -> tuple[feat.FeatureModel, DataFrame]:
+    """The feature model of the model rows, and those rows with features, label and split, stored in ``folder``."""
     rows_path = f"{folder}/model_rows"
     model_rows(silver).write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
@@ -103,9 +110,7 @@ def train_from_silver(spark: SparkSession, silver: DataFrame, folder: str,
     )
     tasks = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     featured.repartition(tasks).write.mode("overwrite").parquet(featured_path)
-    featured = spark.read.parquet(featured_path)
-    forest = reg.train_forest(featured.where("in_train"), num_trees=num_trees, max_depth=max_depth)
-    return TrainedModel(feature_model, forest, featured, folder)
+    return feature_model, spark.read.parquet(featured_path)
 
 
 def train(spark: SparkSession, source_dir: str, num_trees: int = schema.FOREST_TREES,
@@ -181,3 +186,30 @@ def persist_and_rescore(spark: SparkSession, source_dir: str) -> DataFrame:
     return before.join(after, "request_id", "full_outer").select(
         "request_id", "prediction_before", "prediction_after"
     )
+
+
+def tune_forest(spark: SparkSession, source_dir: str, trees: tuple[int, ...] = (20, 100), depths: tuple[int, ...] = (5, 10)) -> DataFrame:
+    """Compare forests of several sizes on a quarter of the training rows, and keep the best one.
+
+    The best setting is fitted again to all training rows, saved with its feature model and measured on the
+    test rows. Every run is recorded with its settings and error; ties go to fewer trees, then to less depth.
+    """
+    folder = run_dir(spark, "tuning")
+    feature_model, featured = featured_rows(spark, clean_purchases(landing.purchases(spark, source_dir)), folder)
+    training = featured.where("in_train").drop("in_train")
+    split = reg.split_flag(training, seed=schema.SPLIT_SEED + 1, train_share=0.75)
+
+    def error(forest: RandomForestRegressionModel, rows: DataFrame) -> float | None:
+        return reg.rmse(forest.transform(rows)).first()["rmse"]
+
+    runs = []
+    for setting in [(n, d) for n in sorted(trees) for d in sorted(depths)]:
+        runs.append((*setting, error(reg.train_forest(split.where("in_train"), num_trees=setting[0], max_depth=setting[1]), split.where("not in_train"))))
+    best = min(runs, key=lambda run: (run[2] is None, run[2]))
+    forest = reg.train_forest(training, num_trees=best[0], max_depth=best[1])
+    reg.save_models(feature_model, forest, f"{folder}/models")
+    test_error = error(forest, featured.where("not in_train"))
+    rows = [(schema.EXPERIMENT, *run, run is best, test_error if run is best else None) for run in runs]
+    kinds = "experiment string, num_trees int, max_depth int, validation_rmse double, chosen boolean, test_rmse double"
+    spark.createDataFrame(rows, kinds).write.mode("append").parquet(f"{folder}/runs")
+    return spark.read.parquet(f"{folder}/runs").drop("experiment")

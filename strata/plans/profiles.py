@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import profiles
-from strata.operators.silver import clean_purchases
+from strata.operators.silver import clean_filled_purchases, clean_purchases
 from strata.session import run_dir
-from strata.sources import landing
+from strata.sources import landing, tables
 
 
 def profile_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,3 +35,11 @@ def purchases_with_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = clean_purchases(landing.purchases(spark, source_dir))
     history = profiles.profile_history(landing.profile_updates(spark, source_dir))
     return profiles.attach_profile(clean, history)
+
+
+def fill_missing_from_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write a silver table whose missing ages, incomes and education levels come from profiles; read it back."""
+    history = profiles.profile_history(landing.profile_updates(spark, source_dir))
+    path = run_dir(spark, "filled_silver") + "/customer_purchases"
+    tables.write_table(clean_filled_purchases(landing.purchases(spark, source_dir), history), path, ["income_category", "product_category"])
+    return tables.read_table(spark, path)

@@ -596,3 +596,97 @@ SELECT column_name, value, rows,
             AS DOUBLE) AS label_index
 FROM c
 """
+
+AMOUNT_OUTLIERS = SILVER_ROWS + f"""
+, amounts AS (
+  SELECT purchase_id, ingested_at, {_NORM.format(c='product_category', allowed=_CAT)} AS product_category_norm, purchase_amount
+  FROM silver WHERE CAST(purchase_amount AS VARCHAR) <> 'nan'
+), limits AS (
+  SELECT product_category_norm AS c, quantile_disc(purchase_amount, 0.75) AS q3, quantile_disc(purchase_amount, 0.25) AS q1
+  FROM amounts GROUP BY 1
+)
+SELECT a.*, q3 + 3 * (q3 - q1) AS upper_limit
+FROM amounts a JOIN limits ON a.product_category_norm IS NOT DISTINCT FROM c
+WHERE purchase_amount > q3 + 3 * (q3 - q1)
+"""
+
+COHORT_RETENTION = SILVER_ROWS + """
+, known AS (
+  SELECT customer_id, purchase_amount, CAST(date_trunc('month', purchase_date) AS DATE) AS month,
+         CAST(date_trunc('month', min(purchase_date) OVER (PARTITION BY customer_id)) AS DATE) AS cohort_month
+  FROM silver WHERE purchase_year BETWEEN 2020 AND 2024 AND customer_id <> 1000
+), cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers FROM known GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+       any_value(cohort_customers) AS cohort_customers, count(DISTINCT customer_id) AS active_customers,
+       sum(purchase_amount) AS revenue
+FROM known JOIN cohorts USING (cohort_month) GROUP BY 1, 2
+"""
+
+REQUEST_DRIFT_REPORT = SILVER_ROWS + """
+, sides AS (
+  SELECT 1 AS model, 0 AS request, product_category, education, income_category, age_group
+  FROM silver WHERE CAST(income AS VARCHAR) <> 'nan' AND CAST(purchase_amount AS VARCHAR) <> 'nan'
+  UNION ALL
+  SELECT 0, 1, product_category, education,
+         CASE WHEN income IS NULL OR isnan(income) THEN NULL WHEN income < 30000 THEN 'low' WHEN income < 70000 THEN 'medium'
+              WHEN income < 150000 THEN 'high' ELSE 'luxury' END,
+         CASE WHEN age IS NULL THEN NULL WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34' WHEN age < 50 THEN '35-49'
+              WHEN age < 65 THEN '50-64' ELSE '65+' END
+  FROM score_requests
+), pairs AS (
+  SELECT 'product_category' AS column_name, product_category AS value, model, request FROM sides
+  UNION ALL SELECT 'education', education, model, request FROM sides
+  UNION ALL SELECT 'income_category', income_category, model, request FROM sides
+  UNION ALL SELECT 'age_group', age_group, model, request FROM sides
+)
+SELECT column_name, value, CAST(sum(model) AS BIGINT) AS model_rows, CAST(sum(request) AS BIGINT) AS request_rows,
+       sum(model) / nullif((SELECT sum(model) FROM sides), 0) AS model_share,
+       sum(request) / nullif((SELECT sum(request) FROM sides), 0) AS request_share
+FROM pairs GROUP BY 1, 2
+"""
+
+FEED_TO_BRONZE_MERGE = FEED_DEDUP_BY_REFERENCE.replace("SELECT * EXCLUDE (rn) FROM (", ", records AS (SELECT * EXCLUDE (rn) FROM (", 1).rstrip() + """
+), registered AS (
+  SELECT external_ref, min(purchase_id) AS purchase_id, arg_min_null(customer_id, purchase_id) AS customer_id
+  FROM partner_purchases GROUP BY 1
+)
+SELECT * FROM customer_purchases
+UNION ALL
+SELECT g.purchase_id, g.customer_id, age, income, education, purchase_amount, purchase_date, product_category, NULL, received_at
+FROM records JOIN registered g USING (external_ref)
+WHERE NOT EXISTS (SELECT 1 FROM customer_purchases p WHERE p.purchase_id = g.purchase_id)
+"""
+
+FILL_MISSING_FROM_PROFILE = _PROFILE_HISTORY.rstrip() + """
+, records AS (
+  SELECT purchase_id, customer_id, age, income, education, purchase_amount, purchase_date, product_category,
+         arg_min(batch_id, ingested_at) AS batch_id, min(ingested_at) AS ingested_at
+  FROM customer_purchases GROUP BY ALL
+), filled AS (
+  SELECT r.purchase_id, r.customer_id, coalesce(r.age, h.age) AS age, coalesce(r.income, h.income) AS income,
+         coalesce(r.education, h.education) AS education, purchase_amount, purchase_date, product_category, batch_id, ingested_at,
+         list_filter([CASE WHEN r.age IS NULL AND h.age IS NOT NULL THEN 'age' END,
+                      CASE WHEN r.income IS NULL AND h.income IS NOT NULL THEN 'income' END,
+                      CASE WHEN r.education IS NULL AND h.education IS NOT NULL THEN 'education' END],
+                     lambda x: x IS NOT NULL) AS filled_columns
+  FROM records r LEFT JOIN history h
+    ON r.customer_id = h.customer_id AND h.op <> 'delete'
+   AND epoch_us(h.valid_from) < (CAST(epoch(CAST(r.purchase_date AS TIMESTAMP)) AS BIGINT) + 86400) * 1000000
+   AND (h.valid_to IS NULL
+        OR epoch_us(h.valid_to) >= (CAST(epoch(CAST(r.purchase_date AS TIMESTAMP)) AS BIGINT) + 86400) * 1000000)
+)
+SELECT * EXCLUDE (filled_columns),
+       CAST(year(purchase_date) AS INTEGER) AS purchase_year, CAST(month(purchase_date) AS INTEGER) AS purchase_month,
+       CASE WHEN income < 30000 THEN 'low' WHEN income < 70000 THEN 'medium'
+            WHEN income < 150000 THEN 'high' ELSE 'luxury' END AS income_category,
+       CASE WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34' WHEN age < 50 THEN '35-49'
+            WHEN age < 65 THEN '50-64' ELSE '65+' END AS age_group,
+       filled_columns
+FROM filled WHERE age BETWEEN 18 AND 100 AND income > 0 AND purchase_amount >= 0
+"""
+
+PUBLISH_CHECKED_SILVER = SILVER_ROWS + """
+SELECT * FROM silver
+WHERE purchase_year BETWEEN 2020 AND 2024 AND purchase_id IS NOT NULL AND customer_id IS NOT NULL AND education IS NOT NULL
+  AND product_category IS NOT NULL AND batch_id IS NOT NULL AND ingested_at IS NOT NULL
+"""

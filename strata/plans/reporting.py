@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata import schema
-from strata.operators import reports, summaries
+from strata.functions.bands import age_band, income_band
+from strata.operators import analysis, reports, summaries
 from strata.operators.cleaning import deduplicate_records
-from strata.operators.silver import clean_purchases
+from strata.operators.silver import clean_purchases, model_rows
 from strata.sources import landing
 
 
@@ -107,3 +109,25 @@ def label_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = landing.purchases(spark, source_dir)
     return reports.customer_rfm(clean_purchases(landed), landed)
+
+
+def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned purchases whose amount is implausibly high for their category."""
+    return analysis.amount_outliers(_silver(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers keep buying after their first month, and what they spend."""
+    return analysis.cohort_retention(_silver(spark, source_dir))
+
+
+def request_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequencies of categorical values among the model's rows and the scoring requests.
+
+    A request without an income or age has no band, unlike in the model's input.
+    """
+    known_income = F.col("income").isNotNull() & ~F.isnan("income")
+    requests = landing.score_requests(spark, source_dir).withColumns(
+        {"income_category": F.when(known_income, income_band("income")), "age_group": F.when(F.col("age").isNotNull(), age_band("age"))}
+    )
+    return analysis.value_drift(model_rows(_silver(spark, source_dir)), requests, schema.CATEGORICAL_FEATURES)

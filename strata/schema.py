@@ -132,12 +132,22 @@ SCORE_REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+# Purchases registered for a partner, by the partner's reference.
+PARTNER_PURCHASE_SCHEMA = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType()),
+        T.StructField("external_ref", T.StringType()),
+        T.StructField("customer_id", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "customer_purchases": PURCHASE_SCHEMA,
     "landing_batches": LANDING_BATCH_SCHEMA,
     "purchase_feed": PURCHASE_FEED_SCHEMA,
     "profile_updates": PROFILE_UPDATE_SCHEMA,
     "score_requests": SCORE_REQUEST_SCHEMA,
+    "partner_purchases": PARTNER_PURCHASE_SCHEMA,
 }
 
 # Model inputs: categorical columns in vector order, then unscaled numeric columns.

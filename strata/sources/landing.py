@@ -46,3 +46,7 @@ def profile_updates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, source_dir, "score_requests")
+
+
+def partner_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_landed(spark, source_dir, "partner_purchases")

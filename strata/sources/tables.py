@@ -74,17 +74,35 @@ def write_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     rebalance: bool = True,
+    check: Callable[[str], None] | None = None,
 ) -> None:
     """Replace a table's contents and schema, split on storage by ``partition_by``.
 
+    ``check`` gets the path of the complete new rows before readers see them; if it raises, the old table stays.
+
     Rows are rebalanced by their storage keys first (AQE splits a hot key over several
     tasks), so each task writes few files and no task holds a whole large partition.
     """
+    parts, out = _split(df, partition_by, rebalance)
+
+    def write(new: str) -> None:
+        out.write.format(fmt).partitionBy(*parts).save(new)
+        if check:
+            check(new)
+
+    replace_table(df.sparkSession, path, write)
+
+
+def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """Add rows to a table written by :func:`write_table` with the same ``partition_by``."""
+    parts, out = _split(df, partition_by, True)
+    out.write.mode("append").format(fmt).partitionBy(*parts).save(path)
+
+
+def _split(df: DataFrame, partition_by: Sequence[str], rebalance: bool) -> tuple[list[str], DataFrame]:
     parts = [f"{c}{PART_SUFFIX}" for c in partition_by]
     out = df.withColumns({p: storage_key(c) for p, c in zip(parts, partition_by)})
-    if parts and rebalance:
-        out = cluster_by_keys(out, parts)
-    replace_table(df.sparkSession, path, out.write.format(fmt).partitionBy(*parts).save)
+    return parts, cluster_by_keys(out, parts) if parts and rebalance else out
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:

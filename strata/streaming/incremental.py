@@ -1,13 +1,14 @@
 """Incremental batch loads: append landing batches exactly once, merge deliveries into silver.
 
-Bronze loading writes every pending loadable batch in one distributed job, split
+Bronze loading writes the pending loadable batches in one distributed job, split
 on storage by batch, with dynamic partition overwrite: rewriting a batch replaces
 exactly that batch's folder, so a re-run after a stop repeats nothing. A ledger
-table records loaded batches and their row counts; a batch counts as loaded
-only once its ledger row exists, and the next run skips it.
+table records loaded batches and their row counts. A batch counts as loaded once
+its ledger row exists: readers see only those batches, and the next run skips them.
 
 Silver merging keeps, per purchase, the latest delivery seen so far, valid or
-not. Merging is a grouped ``max`` over (ingested_at, row), so it is associative,
+not. Each merge appends the newest version of its purchases to a log, without
+rewriting what is stored; folding replaces the log by one row per purchase. Merging is a grouped ``max`` over (ingested_at, row), so it is associative,
 commutative and idempotent: batches can be merged in any order, or twice, with
 the same result. Silver is the valid part of that state.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from strata import schema
 from strata.operators.cleaning import all_pass, latest_version, purchase_rules
 from strata.operators.enrich import derive_columns
+from strata.session import stash
 from strata.sources import tables
 
 LEDGER_SCHEMA = "batch_id bigint, rows bigint"
@@ -44,19 +46,26 @@ def load_pending_batches(
     rows = landed.join(pending, "batch_id", "left_semi").select(*schema.PURCHASE_COLUMNS)
     staged = rows.withColumn("batch_id_part", F.col("batch_id").cast("string"))
     (
-        staged.write.mode("overwrite")
+        tables.cluster_by_keys(staged, ["batch_id_part"]).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id_part")
         .parquet(bronze_path)
     )
-    written = spark.read.parquet(bronze_path).join(pending, "batch_id", "left_semi")
-    added = written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    written = _stored_rows(spark, bronze_path).join(pending, "batch_id", "left_semi")
+    added = stash(written.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows")), "loaded-batches")
     added.write.mode("append").parquet(ledger_path)
     return added
 
 
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    return tables.read_table(spark, bronze_path, schema.PURCHASE_SCHEMA)
+def _stored_rows(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """All stored rows; the declared schema also reads a table that has no rows yet."""
+    return spark.read.schema(schema.PURCHASE_SCHEMA).parquet(bronze_path).select(*schema.PURCHASE_COLUMNS)
+
+
+def read_bronze(spark: SparkSession, bronze_path: str, ledger_path: str) -> DataFrame:
+    """Rows of the batches in the ledger."""
+    loaded = read_ledger(spark, ledger_path).select("batch_id")
+    return _stored_rows(spark, bronze_path).join(loaded, "batch_id", "left_semi").select(*schema.PURCHASE_COLUMNS)
 
 
 def merge_state(state: DataFrame | None, deliveries: DataFrame) -> DataFrame:
@@ -67,6 +76,21 @@ def merge_state(state: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     return latest_version(rows, "purchase_id", "ingested_at")
 
 
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, log_path: str) -> None:
+    """Merge deliveries into the stored state. Merging them again, or in another order, gives the same state."""
+    merge_state(None, deliveries).write.mode("append").parquet(log_path)
+
+
+def read_state(spark: SparkSession, log_path: str) -> DataFrame:
+    """The latest delivery of every purchase merged so far."""
+    return merge_state(None, spark.read.schema(schema.PURCHASE_SCHEMA).parquet(log_path))
+
+
+def fold_state(spark: SparkSession, log_path: str) -> None:
+    """Replace the log by one row per purchase, so that reads stay short after many merges."""
+    tables.replace_table(spark, log_path, read_state(spark, log_path).write.parquet)
+
+
 def silver_from_state(state: DataFrame) -> DataFrame:
     """Purchases whose latest delivery passes the validity rules, with silver columns."""
     return derive_columns(state.where(all_pass(purchase_rules()))).select(*schema.SILVER_COLUMNS)

@@ -86,6 +86,16 @@ def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> Non
         raise query.exception()
 
 
+def run_all_until_done(*queries: StreamingQuery) -> None:
+    """Wait for several available-now streams; when one fails, stop the others."""
+    try:
+        for query in queries:
+            run_until_done(query)
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def read_epochs(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
     """All rows written by a stream, with their ``epoch``; empty when nothing was written."""
     try:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["customer_purchases", "landing_batches", "purchase_feed", "profile_updates", "score_requests"]
+TABLES = ["customer_purchases", "landing_batches", "purchase_feed", "profile_updates", "score_requests", "partner_purchases"]
 
 
 def duck(source_dir: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:

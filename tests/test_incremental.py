@@ -21,7 +21,7 @@ def test_stop_and_resume_loads_each_batch_once(spark, odd_dir):
     incremental.load_pending_batches(spark, landed, batches, bronze, ledger)
     again = incremental.load_pending_batches(spark, landed, batches, bronze, ledger)
     assert again.count() == 0
-    assert_same(incremental.read_bronze(spark, bronze), duck(odd_dir), sql.INCREMENTAL_BRONZE_LOAD)
+    assert_same(incremental.read_bronze(spark, bronze, ledger), duck(odd_dir), sql.INCREMENTAL_BRONZE_LOAD)
     recorded = spark.read.parquet(ledger)
     assert recorded.count() == recorded.select("batch_id").distinct().count()
     per_batch = {r.batch_id: r.rows for r in recorded.collect()}

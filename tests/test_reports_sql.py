@@ -18,6 +18,9 @@ CASES = [
     (refine.filter_nulls, sql.FILTER_NULLS),
     (refine.latest_purchase_version, sql.LATEST_PURCHASE_VERSION),
     (refine.clean_purchases, sql.CLEAN_PURCHASES),
+    (reporting.amount_outliers, sql.AMOUNT_OUTLIERS),
+    (reporting.cohort_retention, sql.COHORT_RETENTION),
+    (reporting.request_drift_report, sql.REQUEST_DRIFT_REPORT),
     (reporting.customer_analytics, sql.CUSTOMER_ANALYTICS),
     (reporting.time_analytics, sql.TIME_ANALYTICS),
     (reporting.age_statistics, sql.AGE_STATISTICS),
