@@ -4,6 +4,8 @@ Lines are exploded and compared by a 128-bit hash of their key: the line without
 ends and with A-Z in lower case. A key of at least ``MIN_KEY_CHARS`` code points in at least
 ``min_documents`` documents loses all its lines except those in the smallest document id.
 Only hashes and positions are shuffled to be compared; texts move once, to be put together again.
+The repeated keys are stored as a table before lines are joined to them, so that adaptive execution can
+split the join at a line that very many documents share.
 
 Edge cases: NULL or empty text is one empty line and comes back empty. Rows with a NULL id keep all
 their lines and take no part in the comparison. A repeated row counts as the same document and loses
@@ -19,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import stash
+
 MIN_KEY_CHARS = 10
 BLANKS = " \t\n\v\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -34,7 +38,7 @@ def repeated_lines(docs: DataFrame, min_documents: int = 2) -> DataFrame:
         shared = hashed.groupBy("h1", "h2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("other")).where("keeper < other")
     else:
         shared = hashed.select("h1", "h2", "doc_id").distinct().groupBy("h1", "h2").agg(F.min("doc_id").alias("keeper"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents)
-    lost = hashed.join(shared.select("h1", "h2", "keeper"), ["h1", "h2"]).where("doc_id != keeper")
+    lost = hashed.join(stash(shared.select("h1", "h2", "keeper"), "repeated-lines"), ["h1", "h2"]).where("doc_id != keeper")
     return lost.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("lost"))
 
 
