@@ -30,7 +30,7 @@ from strata.session import stash
 
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
-SLICE_ROWS = 100_000
+SLICE_ROWS = 10_000
 BROADCAST_SOURCES = 100_000
 LEAST_WEIGHT = 0.1
 
