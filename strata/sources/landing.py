@@ -1,8 +1,8 @@
 """Reading landed tables with their declared schemas.
 
 Each landed table is read as Parquet under ``<source_dir>/<name>.parquet`` with
-its declared schema, so a drifted file is caught at the scan and columns come
-back in declared order. Column pruning and filter pushdown still reach the scan
+its declared schema, and columns come back in declared order. A table without a declared
+column is refused: Parquet would give NULLs for it. Column pruning and filter pushdown still reach the scan
 because nothing here forces a projection of unused columns.
 """
 
@@ -21,7 +21,10 @@ def read_landed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     declared = schema.TABLE_SCHEMAS.get(name)
     reader = spark.read
     if declared is not None:
-        reader = reader.schema(declared)
+        missing = set(declared.fieldNames()) - set(reader.parquet(table_path(source_dir, name)).columns)
+        if missing:
+            raise ValueError(f"{table_path(source_dir, name)} lacks {', '.join(sorted(missing))}")
+        reader = spark.read.schema(declared)
     df = reader.parquet(table_path(source_dir, name))
     if declared is not None:
         df = df.select(*declared.fieldNames())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from strata import schema
 from strata.plans import layers
 from strata.session import run_dir
-from strata.sources import tables
+from strata.sources import landing, tables
 from tests.compare import rows_of_spark
 
 # Made-up education labels that directory names cannot hold as they are.
@@ -122,3 +122,10 @@ def test_null_partition_is_split_like_any_other(spark):
     after = {r[0]: r["files"] for r in tables.file_counts(spark, f"{root}/dst").collect()}
     assert 1 < after[None] <= before[None] and 1 < after["phd"] <= before["phd"]
     assert rows_of_spark(tables.read_table(spark, f"{root}/dst", schema.PURCHASE_SCHEMA)) == rows_of_spark(df)
+
+
+def test_a_landed_table_without_a_declared_column_is_refused(spark, odd_dir):
+    folder = run_dir(spark, "t_landed")
+    landing.purchases(spark, odd_dir).withColumnRenamed("income", "earnings").write.parquet(f"{folder}/customer_purchases.parquet")
+    with pytest.raises(ValueError, match="income"):
+        landing.purchases(spark, folder)
