@@ -51,7 +51,8 @@ def run_checks(
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"_null{i}"))
     if date_range is not None and date_range[0] in present:
         aggs += [F.min(date_range[0]).alias("_dmin"), F.max(date_range[0]).alias("_dmax")]
-    one = df.agg(*aggs)
+    reads_rows = min_rows is not None or not_empty or not_null or date_range is not None
+    one = (df if reads_rows else df.limit(0)).agg(*aggs)
 
     rows: list[Column] = []
     n = F.col("_rows")
