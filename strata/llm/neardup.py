@@ -4,8 +4,9 @@
    cut into bands. Texts with the same set are copies and go on as one representative.
 2. Representatives that agree in a band share a bucket. Within a bucket the sets themselves are
    compared, so every link is exact; a pair at similarity 0.8 shares none of the bands once in 4,500 times,
-   one at 0.9 once in 20 million. Large buckets are cut into blocks, and each pair of blocks is a task.
-   Only links between groups that are not yet connected leave a task, never all pairs.
+   one at 0.9 once in 20 million. Large buckets are cut into blocks that share one member, so a large
+   group of copies is connected at a cost that grows with its size, not with its pairs. Only members that
+   this leaves outside the largest group of their bucket are then compared with all its blocks.
 3. Linked documents form a class, found by contracting stars in Spark. The class id is its smallest
    document id.
 
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.dartminhash import signatures
@@ -82,13 +83,46 @@ def signed(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(ones: DataFrame) -> DataFrame:
-    """Bucket, block pair and representative, for every bucket of more than one; buckets with the same members count once."""
+    """bucket, its number of blocks, block, rep and size, for every bucket of more than one; buckets with the same members count once.
+
+    The smallest id of a bucket is its hub and belongs to every block.
+    """
     banded = ones.select("rep", "size", F.explode("bands").alias("bucket"))
-    full = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.sum(F.shiftright(F.xxhash64("rep"), 20)).alias("members")).where("n > 1")
-    full = full.groupBy("members", "n", "shingles").agg(F.min("bucket").alias("bucket")).select("bucket", F.ceil(F.col("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = banded.join(full, "bucket").withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-    other = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return other.select("bucket", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "rep")
+    full = banded.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.sum(F.shiftright(F.xxhash64("rep"), 20)).alias("members"), F.min("rep").alias("hub")
+    )
+    full = full.where("n > 1").groupBy("members", "n", "shingles", "hub").agg(F.min("bucket").alias("bucket"))
+    placed = banded.join(full.select("bucket", "hub", _parts("shingles").alias("blocks")), "bucket")
+    own = F.when(F.col("rep") == F.col("hub"), _all_parts("blocks")).otherwise(F.array(_part("blocks")))
+    return placed.select("bucket", "blocks", F.explode(own).alias("block"), "rep", "size")
+
+
+def _parts(shingles: str) -> Column:
+    return F.ceil(F.col(shingles) / BLOCK_SHINGLES).cast("int")
+
+
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("rep"), F.col(parts)).cast("int")
+
+
+def _all_parts(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
+
+def _strays(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """bucket, part, block and rep, such that a member outside the largest group of its bucket meets all others.
+
+    Members are those of buckets with several blocks. The outsiders are cut into parts, and each part meets each block.
+    """
+    rooted = members.join(roots, F.col("rep") == F.col("node"), "left").select("bucket", "blocks", "block", "rep", "size", F.coalesce("root", "rep").alias("root"))
+    rooted = stash(rooted, "bucket-members")
+    groups = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"))
+    main = groups.groupBy("bucket").agg(F.max(F.struct("n", "root", "shingles")).alias("main"), F.sum("shingles").alias("shingles"))
+    main = main.select("bucket", F.col("main.root").alias("main"), (F.col("shingles") - F.col("main.shingles")).alias("outside")).where("outside > 0")
+    placed = rooted.join(main.select("bucket", "main", _parts("outside").alias("parts")), "bucket")
+    every = placed.select("bucket", F.explode(_all_parts("parts")).alias("part"), "block", "rep")
+    outside = placed.where("root != main").select("bucket", "parts", "blocks", "rep").distinct()
+    return stash(every.unionAll(outside.select("bucket", _part("parts"), F.explode(_all_parts("blocks")), "rep")), "strays")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -137,10 +171,9 @@ def links(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tu
         at = int(rest[np.argmax(central[rest])])
 
 
-def near_duplicate_links(ones: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of similar representatives that connect every class."""
-    members = stash(_buckets(ones), "near-duplicate-buckets")
-    sets = members.join(_shingle_sets(docs, members.select("rep")), "rep")
+def _links_within(groups: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of similar representatives that connect whatever is connected within a (bucket, part, block)."""
+    sets = groups.join(_shingle_sets(docs, groups.select("rep")), "rep")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, first = np.unique(table.column("rep").to_numpy(), return_index=True)
@@ -148,7 +181,20 @@ def near_duplicate_links(ones: DataFrame, docs: DataFrame, similarity: float = S
         found = links(ids, [np.frombuffer(sets[i], dtype=np.uint32) for i in first], similarity)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
-    return sets.groupBy("bucket", "a", "b").applyInArrow(compare, "a long, b long")
+    return sets.groupBy("bucket", "part", "block").applyInArrow(compare, "a long, b long")
+
+
+def near_duplicate_roots(ones: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """node and root, the smallest representative it is connected with, for every one connected with a smaller one."""
+    members = stash(_buckets(ones), "near-duplicate-buckets")
+    roots = components(_links_within(members.withColumn("part", F.lit(0)), docs, similarity))
+    split = members.where("blocks > 1")
+    if split.isEmpty():
+        return roots
+    strays = _strays(split, roots)
+    if strays.isEmpty():
+        return roots
+    return components(roots.toDF("a", "b").unionAll(_links_within(strays, docs, similarity)))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -176,7 +222,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     worded = every.where("size > 0")
     ones = worded.groupBy("k1", "k2").agg(F.min(F.struct("doc_id", "size", "bands")).alias("one"))
     ones = stash(ones.select("k1", "k2", F.col("one.doc_id").alias("rep"), "one.size", "one.bands"), "representatives")
-    roots = components(near_duplicate_links(ones, docs, similarity))
+    roots = near_duplicate_roots(ones, docs, similarity)
     named = ones.select("k1", "k2", "rep").join(roots, F.col("rep") == F.col("node"), "left").select("k1", "k2", F.coalesce("root", "rep").alias("class_id"))
     classes = worded.select("doc_id", "k1", "k2").join(named, ["k1", "k2"]).select("doc_id", "class_id")
     return classes.unionAll(every.where("size = 0").select("doc_id", F.col("doc_id").alias("class_id")))
