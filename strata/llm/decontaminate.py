@@ -1,7 +1,7 @@
 """Find documents that hold a benchmark item, small edits included.
 
-Both sides are compared in a plain form: A-Z in lower case, ASCII punctuation dropped, blanks
-reduced to one. An item may differ by one edit for every ``CHARS_PER_EDIT`` characters after the first
+Both sides are compared in a plain form: letters of every script without case, ASCII punctuation
+dropped, blanks reduced to one. An item may differ by one edit for every ``CHARS_PER_EDIT`` characters after the first
 so many. It is cut into one piece more than it may have edits, so at least one piece of every occurrence is intact;
 one automaton over all pieces finds those, and bit-parallel edit distance checks the text around
 each hit. Items are taken in blocks of bounded size, so the automaton has a bounded size however large
@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 CHARS_PER_EDIT = 16
 MIN_CHARS = 30
 BLOCK_CHARS = 1_000_000
-FOLD = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
 
 def plain(text: str) -> str:
-    return b" ".join(text.encode().translate(FOLD, string.punctuation.encode()).split()).decode()
+    return b" ".join(text.casefold().encode().translate(None, string.punctuation.encode()).split()).decode()
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:

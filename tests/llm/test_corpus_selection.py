@@ -125,7 +125,8 @@ def test_bit_parallel_distance_equals_the_table():
 
 def test_edited_items_are_found_and_clean_documents_are_not(spark):
     rng = random.Random(9)
-    items = [sentence(rng, rng.choice(["en", "fr"]), rng.randint(15, 40)) for _ in range(20)] + ["too short", None, ""]
+    items = [sentence(rng, rng.choice(["en", "fr"]), rng.randint(15, 40)) for _ in range(18)]
+    items += ["Где находится самая большая библиотека этого города?", "Πόσους κατοίκους έχει η μεγαλύτερη πόλη της χώρας;", "too short", None, ""]
     rows, want = list(texts(40)), set()
     for i, item in enumerate(items[:20]):
         plain = decontaminate.plain(item)
@@ -135,7 +136,7 @@ def test_edited_items_are_found_and_clean_documents_are_not(spark):
             edited = "".join("9" if j in at else c for j, c in enumerate(plain))
             if edits <= budget:
                 want.add((len(rows), i))
-            rows.append((None, f"{sentence(rng, 'en', 30)} {edited.upper() if edits == 0 and plain.isascii() else edited} {sentence(rng, 'en', 30)}"))
+            rows.append((None, f"{sentence(rng, 'en', 30)} {edited.upper() if edits == 0 else edited} {sentence(rng, 'en', 30)}"))
     docs = documents(spark, rows)
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     for block in (decontaminate.BLOCK_CHARS, 300):
