@@ -1,18 +1,25 @@
-"""One layer of causal self-attention over small ids, trained and applied in numpy.
+"""One layer of causal self-attention over ids, trained and applied in numpy.
 
 A position attends to itself and at most ``SPAN`` - 1 earlier positions of its document; the next id
 is predicted from what it gathers and from the current id. Documents are read in windows of ``SPAN``
 positions that overlap by half: the first half of a window is context only, so each id is scored exactly
 once, with at least ``SPAN - STEP`` positions of context where the document has them.
+
+The first ``HEAD`` ids are predicted directly, all others as their group and then as a member of it, so that
+a prediction costs little however many ids there are. Groups double in size up to ``MOST_MEMBERS``. Ids
+should be in order of falling frequency.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 SPAN, STEP = 64, 32
 WIDTH = 32
-BATCH = 1024
+BATCH = 64
+HEAD, MOST_MEMBERS = 128, 1024
 START = 0
 
 
@@ -33,58 +40,91 @@ def windows(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 class Attention:
-    """Tables by id: what a position asks for, offers and passes on; and how the answer maps to the next id."""
+    """Tables by id: what a position asks for, offers, passes on and adds itself; and what speaks for an id as the next one.
 
-    def __init__(self, n_ids: int, seed: int = 0) -> None:
+    Rows of ``out`` and ``bias`` are the ids of the head, the groups, and the members of the groups.
+    """
+
+    def __init__(self, n_ids: int, counts: np.ndarray | None = None, seed: int = 0) -> None:
         rng = np.random.default_rng(seed)
         shape = lambda *x: rng.normal(0, 0.1, x).astype(np.float32)
-        self.weights = {"ask": shape(n_ids, WIDTH), "offer": shape(n_ids, WIDTH), "pass": shape(n_ids, WIDTH), "out": shape(WIDTH, n_ids), "direct": shape(n_ids, n_ids), "distance": np.zeros(SPAN, dtype=np.float32)}
+        self.head, edges = min(HEAD, n_ids), [min(HEAD, n_ids)]
+        while edges[-1] < n_ids:
+            edges.append(min(n_ids, edges[-1] + min(edges[-1], MOST_MEMBERS)))
+        self.edges = np.array(edges)
+        groups = len(edges) - 1
+        self.top = self.head + groups
+        own = np.ones(n_ids) if counts is None else counts + 0.1
+        bias = np.log(np.concatenate([own[: self.head], [own[a:b].sum() for a, b in zip(edges, edges[1:])], own[self.head :]]) / own.sum())
+        self.weights = {name: shape(n_ids, WIDTH) for name in ("ask", "offer", "pass", "direct")}
+        self.weights |= {"out": shape(n_ids + groups, WIDTH), "bias": bias.astype(np.float32), "distance": np.zeros(SPAN, dtype=np.float32)}
         self.back = np.arange(SPAN - STEP, SPAN)[:, None] - np.arange(SPAN)
 
     def _forward(self, known: np.ndarray) -> tuple[np.ndarray, ...]:
         w, own = self.weights, np.maximum(known, 0)
         ask, offer, given = w["ask"][own[:, -STEP:]], w["offer"][own], w["pass"][own]
-        bias = np.where(self.back >= 0, w["distance"][np.maximum(self.back, 0)], np.float32(-1e9))
         share = ask @ offer.transpose(0, 2, 1)
-        share += bias
-        share += np.where(known < 0, np.float32(-1e9), np.float32(0))[:, None, :]
+        share += np.where(self.back >= 0, w["distance"][np.maximum(self.back, 0)], np.float32(-1e9))
+        early = np.flatnonzero(known[:, 0] < 0)
+        share[early] += np.where(known[early] < 0, np.float32(-1e9), np.float32(0))[:, None, :]
         share -= share.max(axis=2, keepdims=True)
         np.exp(share, out=share)
         share /= share.sum(axis=2, keepdims=True)
-        heard = share @ given
-        score = (heard.reshape(-1, WIDTH) @ w["out"]).reshape(*heard.shape[:2], -1)
-        score += w["direct"][own[:, -STEP:]]
-        score -= score.max(axis=2, keepdims=True)
-        return ask, offer, given, share, heard, score
+        return ask, offer, given, share, share @ given + w["direct"][own[:, -STEP:]]
+
+    def _choices(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
+        """The choices that lead to the wanted ids: which positions make one, among which rows of ``out``, and the right one."""
+        group = np.searchsorted(self.edges, wanted, side="right") - 1
+        yield slice(None), slice(0, self.top), np.where(group < 0, wanted, self.head + group)
+        for g in np.unique(group[group >= 0]):
+            at = np.flatnonzero(group == g)
+            yield at, slice(self.edges[g] + self.top - self.head, self.edges[g + 1] + self.top - self.head), wanted[at] - self.edges[g]
+
+    def _scores(self, state: np.ndarray, rows: slice) -> np.ndarray:
+        score = state @ self.weights["out"][rows].T
+        score += self.weights["bias"][rows]
+        score -= score.max(axis=1, keepdims=True)
+        return score
 
     def log10(self, known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Per window the sum of log10 of the chance of each wanted id."""
-        out = []
+        out = np.zeros(len(known))
         for i in range(0, len(known), BATCH):
-            score, want = self._forward(known[i : i + BATCH])[-1], wanted[i : i + BATCH]
-            chosen = np.take_along_axis(score, np.maximum(want, 0)[:, :, None], axis=2)[:, :, 0]
-            np.exp(score, out=score)
-            out.append(np.where(want >= 0, chosen - np.log(score.sum(axis=2)), 0).sum(axis=1, dtype=np.float64))
-        return np.concatenate(out) / np.log(10) if out else np.zeros(0)
+            want = wanted[i : i + BATCH]
+            asked = want >= 0
+            state = self._forward(known[i : i + BATCH])[-1][asked]
+            log = np.zeros(len(state))
+            for at, rows, right in self._choices(want[asked]):
+                score = self._scores(state[at], rows)
+                chosen = score[np.arange(len(right)), right]
+                np.exp(score, out=score)
+                log[at] += chosen - np.log(score.sum(axis=1))
+            out[i : i + BATCH] = np.bincount(np.nonzero(asked)[0], log, len(want))
+        return out / np.log(10)
 
     def _gradients(self, known: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        w, own = self.weights, np.maximum(known, 0)
-        ask, offer, given, share, heard, score = self._forward(known)
-        chance = np.exp(score)
-        chance /= chance.sum(axis=2, keepdims=True)
-        np.put_along_axis(chance, np.maximum(wanted, 0)[:, :, None], np.take_along_axis(chance, np.maximum(wanted, 0)[:, :, None], axis=2) - 1, axis=2)
-        error = chance * (wanted >= 0)[:, :, None] / max(1, (wanted >= 0).sum())
-        flat = error.reshape(-1, error.shape[2])
-        heard_error = (flat @ w["out"].T).reshape(heard.shape)
+        w, own, asked = self.weights, np.maximum(known, 0), wanted >= 0
+        ask, offer, given, share, heard = self._forward(known)
+        state = heard[asked]
+        state_error, out, bias = np.zeros_like(state), np.zeros_like(w["out"]), np.zeros_like(w["bias"])
+        for at, rows, right in self._choices(wanted[asked]):
+            error = np.exp(self._scores(state[at], rows))
+            error /= error.sum(axis=1, keepdims=True)
+            error[np.arange(len(right)), right] -= 1
+            error /= max(1, len(state))
+            state_error[at] += error @ w["out"][rows]
+            out[rows], bias[rows] = error.T @ state[at], error.sum(axis=0)
+        heard_error = np.zeros_like(heard)
+        heard_error[asked] = state_error
         share_error = heard_error @ given.transpose(0, 2, 1)
         share_error = share * (share_error - (share_error * share).sum(axis=2, keepdims=True))
-        by_id = lambda ids, x: np.eye(len(w["ask"]), dtype=np.float32)[ids.ravel()].T @ x.reshape(-1, x.shape[-1])
         return {
-            "ask": by_id(own[:, -STEP:], share_error @ offer),
-            "offer": by_id(own, share_error.transpose(0, 2, 1) @ ask),
-            "pass": by_id(own, share.transpose(0, 2, 1) @ heard_error),
-            "out": heard.reshape(-1, WIDTH).T @ flat,
-            "direct": by_id(own[:, -STEP:], error),
+            "ask": _by_id(own[:, -STEP:], share_error @ offer, len(w["ask"])),
+            "offer": _by_id(own, share_error.transpose(0, 2, 1) @ ask, len(w["ask"])),
+            "pass": _by_id(own, share.transpose(0, 2, 1) @ heard_error, len(w["ask"])),
+            "direct": _by_id(own[:, -STEP:], heard_error, len(w["ask"])),
+            "out": out,
+            "bias": bias,
             "distance": np.bincount(np.maximum(self.back, 0).ravel(), (share_error.sum(axis=0) * (self.back >= 0)).ravel(), SPAN).astype(np.float32),
         }
 
@@ -101,3 +141,12 @@ class Attention:
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 self.weights[k] -= (speed * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+
+
+def _by_id(ids: np.ndarray, x: np.ndarray, n_ids: int) -> np.ndarray:
+    """Sums of the rows of ``x`` that belong to each id."""
+    order = np.argsort(ids, axis=None, kind="stable")
+    kind, first = np.unique(ids.ravel()[order], return_index=True)
+    out = np.zeros((n_ids, x.shape[-1]), dtype=x.dtype)
+    out[kind] = np.add.reduceat(x.reshape(-1, x.shape[-1])[order], first)
+    return out
