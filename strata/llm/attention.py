@@ -128,9 +128,8 @@ class Attention:
             "distance": np.bincount(np.maximum(self.back, 0).ravel(), (share_error.sum(axis=0) * (self.back >= 0)).ravel(), SPAN).astype(np.float32),
         }
 
-    def train(self, ids: np.ndarray, at: np.ndarray, steps: int = 500, batch: int = 96, rate: float = 0.01, seed: int = 0) -> None:
-        """Fit to documents ``ids[at[i]:at[i + 1]]`` by Adam over random windows."""
-        known, wanted, _ = windows(ids, at)
+    def train(self, known: np.ndarray, wanted: np.ndarray, steps: int = 500, batch: int = 96, rate: float = 0.01, seed: int = 0) -> None:
+        """Fit to windows by Adam, in random order."""
         rng = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
