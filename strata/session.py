@@ -30,13 +30,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stash(df: DataFrame, name: str) -> DataFrame:
+def stash(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` once to a new table in the shared checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint, but computes the rows only once,
-    and every later use reads the same stored rows.
+    and every later use reads the same stored rows. ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = run_dir(spark, name) + "/rows"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**(options or {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
