@@ -22,11 +22,15 @@ def slot(ids: Column) -> Column:
 
 def bitmap(ids: DataFrame) -> Broadcast[np.ndarray]:
     """The slots of the ids in the only column of ``ids``, 32 to a number."""
-    slots = ids.select(slot(ids[0]).alias("slot"))
+    return marked(ids.select(slot(ids[0]).alias("slot")))
+
+
+def marked(slots: DataFrame) -> Broadcast[np.ndarray]:
+    """A bitmap of the slots in the column ``slot``."""
     words = slots.groupBy(F.shiftright("slot", 5).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 31 as int))")).alias("bits")).toArrow()
     filled = np.zeros(BITS // 32, dtype=np.uint32)
     filled[words.column("at").to_numpy()] = words.column("bits").to_numpy().astype(np.uint32)
-    return ids.sparkSession.sparkContext.broadcast(filled)
+    return slots.sparkSession.sparkContext.broadcast(filled)
 
 
 def hits(filled: np.ndarray, slots: np.ndarray) -> np.ndarray:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, langid, linededup, lmscore, mixing, neardup, packing, quality, urlfilter
+from strata.llm import decontaminate, langid, linededup, lmscore, mixing, neardup, packing, phrases, quality, urlfilter
 from strata.session import stash
 
 URL_RULES = [
@@ -79,3 +79,8 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def training_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document as token ids, packed into rows of equal length."""
     return packing.packed_rows(table(spark, source_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of every language whose words hold together most."""
+    return phrases.mine(table(spark, source_dir, "documents"))

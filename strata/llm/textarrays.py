@@ -68,9 +68,9 @@ class Texts:
     def __len__(self) -> int:
         return len(self.at) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start and end byte of each word, and per document the bounds of its words."""
-        solid = ~SPACE[self.data]
+    def words(self, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end byte of each word, and per document the bounds of its words; ``gaps`` marks the bytes between words."""
+        solid = ~gaps[self.data]
         edge = np.zeros(len(self.data) + 1, dtype=bool)
         edge[self.at] = True
         before = np.empty_like(solid)
@@ -99,6 +99,14 @@ class Hasher:
         return mix((self.sums[end] - self.sums[start]) * self.back[start] + (end - start).astype(np.uint64))
 
 
+def strings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The given byte ranges of ``data`` as a string column."""
+    at = np.zeros(len(start) + 1, dtype=np.int64)
+    np.cumsum(end - start, out=at[1:])
+    taken = data[np.repeat(start - at[:-1], end - start) + np.arange(at[-1])]
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(at), pa.py_buffer(taken)).cast(pa.string())
+
+
 def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[Texts]:
     """The texts of a string column (NULL as empty) in slices of about ``most`` bytes."""
     if column.null_count:
