@@ -75,7 +75,7 @@ def write_archives(captures: DataFrame, path: str) -> None:
 
 
 def _field(name: str) -> Column:
-    found = F.regexp_extract("header", rf"(?im)^{name}:[ \t]*([^\r\n]*?)[ \t]*\r?$", 1)
+    found = F.rtrim(F.regexp_extract("header", rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1))
     return F.when(found != "", found)
 
 
@@ -83,8 +83,10 @@ def _whole_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives as text without its version line's beginning, and its header."""
     place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at")]
     pieces = spark.read.option("lineSep", VERSION).option("recursiveFileLookup", "true").text(path).select("value", *place)
-    header = F.when(F.col("value").rlike(r"^\d\r\n"), F.substring_index("value", NL + NL, 1))
-    pieces = pieces.withColumn("header", F.regexp_replace(header, r"\r\n[ \t]+", " "))
+    # Comparing bytes here spares decoding every payload.
+    header = F.when(F.col("value").startswith("0" + NL) | F.col("value").startswith("1" + NL), F.substring_index("value", NL + NL, 1))
+    folded = header.contains(NL + " ") | header.contains(NL + "\t")
+    pieces = pieces.withColumn("header", F.when(folded, F.regexp_replace(header, r"\r\n[ \t]+", " ")).otherwise(header))
     needed = F.octet_length(header) + 4 + _field("Content-Length").cast("long")
     pieces = pieces.withColumn("needed", needed).withColumn("size", F.octet_length("value"))
     whole = F.coalesce(F.col("needed") <= F.col("size"), F.lit(False))
@@ -120,7 +122,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Columns: record_id, kind, url, date, concurrent_to (list), refers_to, http_header, payload (bytes), payload_bytes and
     payload_digest (SHA-256). A revisit has the size and digest that it declares, and no payload.
     """
-    concurrent = F.regexp_extract_all("header", F.lit(r"(?im)^WARC-Concurrent-To:[ \t]*([^\r\n]*?)[ \t]*\r?$"), F.lit(1))
+    concurrent = F.regexp_extract_all("header", F.lit(r"(?im)^WARC-Concurrent-To:\s*(<[^>\r\n]*>)"), F.lit(1))
     fields = {"record_id": "WARC-Record-ID", "url": "WARC-Target-URI", "date": "WARC-Date", "refers_to": "WARC-Refers-To", "declared": "WARC-Payload-Digest", "content": "Content-Type"}
     size = _field("Content-Length").cast("int")
     # The block starts after the header as it is stored, folded lines included.
@@ -142,14 +144,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble(records: DataFrame) -> DataFrame:
     """One row per capture: the response's columns, its request, and a list of its metadata.
 
-    Only ids and the small records are shuffled together with what is selected of the responses.
+    Ids and the small records are stored first. Of the responses, only what is selected is read and shuffled.
     """
     main = records.where(F.col("kind").isin(MAIN))
-    text = F.col("payload").cast("string").alias("text")
+    text = F.when(~F.col("kind").isin(MAIN), F.col("payload").cast("string")).alias("payload")
+    records = stash(records.select("record_id", "kind", "concurrent_to", "http_header", text), "archive-index")
+    responses, text = records.where(F.col("kind").isin(MAIN)), F.col("payload").alias("text")
     requests = records.where("kind = 'request'").select("record_id", "concurrent_to", F.struct("http_header", text).alias("request"))
     metadata = records.where("kind = 'metadata'").select("record_id", "concurrent_to", text)
 
-    known = main.select(F.explode(F.array_union(F.array("record_id"), "concurrent_to")).alias("link"), F.col("record_id").alias("capture"))
+    known = responses.select(F.explode(F.array_union(F.array("record_id"), "concurrent_to")).alias("link"), F.col("record_id").alias("capture"))
     requests = _attached(requests, known)
     known = known.unionAll(requests.select("record_id", "capture"))
     asked = requests.groupBy("capture").agg(F.min("request").alias("request"))
