@@ -34,7 +34,7 @@ TOP = 2000
 SCALE = 2_000_000
 #: A longer phrase with this share (in percent) of a phrase's occurrences replaces it.
 COVERED = 80
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 #: The dictionary of a stored column may hold this many bytes: word hashes repeat a lot.
 DICTIONARY = {"parquet.dictionary.page.size": str(16 << 20)}
 
@@ -171,7 +171,7 @@ def mine(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int =
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("salt"))
     counted = texts.mapInArrow(_count_words, "w1 long, lang string, word string, n long")
-    vocabulary = stash(counted.groupBy("w1").agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("a")), "vocabulary")
+    vocabulary = stash(counted.groupBy("w1", "lang", "word").agg(F.sum("n").alias("a")), "vocabulary")
     totals = vocabulary.groupBy("lang").agg(F.sum("a").alias("n"))
     words = vocabulary.where(F.col("a") >= least)
 
