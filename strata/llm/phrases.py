@@ -34,7 +34,7 @@ TOP = 2000
 SCALE = 2_000_000
 #: A longer phrase with this share (in percent) of a phrase's occurrences replaces it.
 COVERED = 80
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 #: The dictionary of a stored column may hold this many bytes: word hashes repeat a lot.
 DICTIONARY = {"parquet.dictionary.page.size": str(16 << 20)}
 
@@ -117,8 +117,7 @@ def _count_groups(size: int, shorter: Broadcast[np.ndarray] | None) -> Callable[
     """Phrases of ``size`` words whose two parts of one word less are frequent, counted in blocks of occurrences."""
     names = [f"w{i + 1}" for i in range(size)] + ["n"]
 
-    def count(block: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        words = np.concatenate(block) if block else np.zeros(0, dtype=np.uint64)
+    def count(words: np.ndarray) -> Iterator[pa.RecordBatch]:
         if len(words) < size:
             return
         n = len(words) - size + 1
@@ -134,13 +133,10 @@ def _count_groups(size: int, shorter: Broadcast[np.ndarray] | None) -> Callable[
         yield pa.RecordBatch.from_arrays([*columns, pa.array(times.astype(np.int64))], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: list[np.ndarray] = []
         for batch in batches:
-            block.append(batch.column("words").flatten().to_numpy().view(np.uint64))
-            if sum(map(len, block)) >= BLOCK:
-                yield from count(block)
-                block = []
-        yield from count(block)
+            words = batch.column("words").flatten().to_numpy().view(np.uint64)
+            for at in range(0, len(words), BLOCK):
+                yield from count(words[at : at + BLOCK + size - 1])
 
     return run
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from strata.llm import periods, phrases
 from strata.llm.textarrays import mix
@@ -49,13 +50,20 @@ def test_phrases_equal_plain_counting(spark):
         assert {tuple(r) for r in got} == want
 
 
-def test_phrases_in_small_blocks_and_of_an_empty_table(spark, monkeypatch):
-    rows = some_prose(2, 40)
-    docs = documents(spark, rows)
-    monkeypatch.setattr(phrases, "BLOCK", 50)
-    blocks = list(phrases._count_groups(2, None)(docs.limit(0).toArrow().to_batches()))
-    assert blocks == []
-    assert phrases.mine(docs.limit(0)).count() == 0
+def test_blocks_lose_no_phrase(monkeypatch):
+    words = np.random.default_rng(1).integers(0, 5, 400)
+    rows = pa.RecordBatch.from_arrays([pa.array([words[:150].tolist(), [], words[150:].tolist() + [0]])], ["words"])
+    flat = [*words.tolist(), 0]
+    for block in (7, 64, 10_000):
+        monkeypatch.setattr(phrases, "BLOCK", block)
+        found = Counter()
+        for part in phrases._count_groups(3, None)(iter([rows])):
+            found.update({tuple(r.values())[:3]: r["n"] for r in part.to_pylist()})
+        assert found == Counter(tuple(flat[i : i + 3]) for i in range(len(flat) - 2) if all(flat[i : i + 3]))
+
+
+def test_no_documents(spark):
+    assert phrases.mine(documents(spark, some_prose(2, 3)).limit(0)).count() == 0
 
 
 def plain_runs(words: list) -> list[tuple[int, int, int]]:
