@@ -65,9 +65,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = strings(LOWER[texts.data], start[at], end[at])
             langs = batch.column("lang").take(pa.array(texts.first + doc[at]))
             held.append(pa.table({"w1": key.view(np.int64), "lang": langs, "word": words, "n": n.astype(np.int64)}))
-        if sum(map(len, held)) >= BLOCK:
-            yield from _summed(held)
-            held = []
+            if sum(map(len, held)) >= BLOCK:
+                yield from _summed(held)
+                held = []
     yield from _summed(held)
 
 
