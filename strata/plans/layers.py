@@ -101,6 +101,15 @@ def refine_silver(spark: SparkSession, store: Store) -> DataFrame:
     return tables.read_table(spark, store.silver, SILVER_SCHEMA)
 
 
+def write_summaries(spark: SparkSession, silver: DataFrame, store: Store) -> list[tuple[str, int]]:
+    """Replace the five summaries; return each one's name and number of rows."""
+    counts = []
+    for name, build in GOLD_SUMMARIES.items():
+        tables.write_schema_checked(spark, build(silver), store.gold(name))
+        counts.append((name, tables.load(spark, store.gold(name)).count()))
+    return counts
+
+
 def build_gold(spark: SparkSession, store: Store, num_trees: int = schema.FOREST_TREES,
                max_depth: int = schema.FOREST_DEPTH) -> DataFrame:
     """Write the five summaries (schema-checked), then train, record and save the model.
@@ -111,10 +120,7 @@ def build_gold(spark: SparkSession, store: Store, num_trees: int = schema.FOREST
     from strata.plans import model
 
     silver = tables.read_table(spark, store.silver, SILVER_SCHEMA)
-    counts = []
-    for name, build in GOLD_SUMMARIES.items():
-        tables.write_schema_checked(spark, build(silver), store.gold(name))
-        counts.append((name, spark.read.parquet(store.gold(name)).count()))
+    counts = write_summaries(spark, silver, store)
     trained = model.train_from_silver(spark, silver, store.root + "/gold/training", num_trees, max_depth)
     model.training_run(spark, trained, store.runs, store.models)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
@@ -187,7 +193,7 @@ def compact_store(spark: SparkSession, store: Store, extra: dict[str, str] | Non
             before = tables.total_files(spark, path)
             dst = path.rstrip("/") + "_compacted"
             tables.compact(spark, path, dst)
-            rows = spark.read.parquet(dst).count()
+            rows = tables.load(spark, dst).count()
             report.append((name, "ok", rows, before, tables.total_files(spark, dst), None))
         except Exception as exc:
             report.append((name, "failed", None, None, None, str(exc).strip() or type(exc).__name__))
@@ -253,7 +259,7 @@ def check_store(spark: SparkSession, store: Store) -> DataFrame:
     silver = tables.read_table(spark, store.silver, SILVER_SCHEMA)
     report = bronze_checks(bronze).unionByName(silver_checks(silver))
     for name in schema.GOLD_STATISTICS_COLUMNS:
-        report = report.unionByName(gold_checks(spark.read.parquet(store.gold(name)), name))
+        report = report.unionByName(gold_checks(tables.load(spark, store.gold(name)), name))
     return report
 
 
@@ -280,7 +286,7 @@ def publish_silver(spark: SparkSession, silver: DataFrame, store: Store, years:
 
     Rows with a NULL or a date outside ``years`` go to the quarantine table, with the names of their NULL columns and
     ``date_range`` as ``reasons``. The new table is checked before it takes the old one's place. The report is
-    stored in any case; a failed check other than the row count raises, and readers keep the old table.
+    stored in any case; a failed check other than the row count raises, and readers keep the old table and its quarantine.
     """
     outside = ~F.year("purchase_date").between(*years)
     reasons = [F.when(F.col(c).isNull(), F.lit(c)) for c in schema.SILVER_COLUMNS] + [F.when(outside, F.lit("date_range"))]
@@ -291,8 +297,8 @@ def publish_silver(spark: SparkSession, silver: DataFrame, store: Store, years:
         report.write.mode("append").parquet(f"{store.root}/silver/reports")
         quality.require(report.where("check_name != 'min_rows'"))
 
-    tables.write_table(judged.where(F.size("reasons") > 0), store.quarantine)
     tables.write_table(judged.where(F.size("reasons") == 0).drop("reasons"), store.silver, SILVER_SPLIT, check=check)
+    tables.write_table(judged.where(F.size("reasons") > 0), store.quarantine)
     return tables.read_table(spark, store.silver, SILVER_SCHEMA)
 
 

@@ -9,9 +9,13 @@ real column stays in the data files and comes back unchanged; rows with equal
 values always share a directory. Readers drop the key columns
 and return the declared columns in order.
 
-Replacement. A table is first written in full beside the old one; only then do the two
-change places by renaming. A failed write leaves the old rows where they were. The
-replaced copy stays beside the table under its own name; nothing is deleted.
+Versions. Every write of a table goes to a new folder inside the table's own. Once it is complete, a small
+pointer file in ``_current`` names the folders that make up the table; the newest readable pointer counts. So
+readers find a whole table at every moment, nothing is renamed or copied, and a failed write changes nothing. Folders
+without pointers are read as plain tables.
+
+Deletion. Only files that this process wrote are ever removed: what a failed write left, and files whose rows
+were erased. Replaced versions stay.
 
 Compaction. Each storage partition is rewritten into ``ceil(rows / target)``
 files, never more than it had. Rows are routed to (partition, slot) pairs, so a
@@ -21,10 +25,12 @@ instead of one.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +40,12 @@ from strata import schema
 PART_SUFFIX = "_part"
 KNOWN_LABELS = [*schema.EDUCATION_LEVELS, *schema.PRODUCT_CATEGORIES, *schema.INCOME_LABELS]
 OTHER_PARTS = 16
+POINTERS = "_current"
+#: Versions are folders of this storage key, so that Spark reads several of them as one table.
+VERSION = f"version{PART_SUFFIX}"
+
+#: Folders that this process created and wrote.
+_written: set[str] = set()
 
 
 def storage_key(col: Column | str) -> Column:
@@ -94,9 +106,12 @@ def write_table(
 
 
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Add rows to a table written by :func:`write_table` with the same ``partition_by``."""
+    """Add rows to a table written by :func:`write_table` with the same ``partition_by``; readers see all of them at once."""
     parts, out = _split(df, partition_by, True)
-    out.write.mode("append").format(fmt).partitionBy(*parts).save(path)
+    spark = df.sparkSession
+    added = _write_version(spark, path, out.write.format(fmt).partitionBy(*parts).save)
+    version = _current(spark, path) or {"folders": [], "without": []}
+    _publish(spark, path, version["folders"] + [added], version["without"])
 
 
 def _split(df: DataFrame, partition_by: Sequence[str], rebalance: bool) -> tuple[list[str], DataFrame]:
@@ -107,7 +122,7 @@ def _split(df: DataFrame, partition_by: Sequence[str], rebalance: bool) -> tuple
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
     """A table's rows with storage keys dropped; declared columns in order when a schema is given."""
-    df = spark.read.format(fmt).load(path)
+    df = load(spark, path, fmt)
     keep = [c for c in df.columns if not c.endswith(PART_SUFFIX)]
     if schema is not None:
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
@@ -128,36 +143,142 @@ def read_where(
     storage partitions (``PartitionFilters``) and then checks the exact value, which
     also settles the rare case of two values sharing a hashed key.
     """
-    raw = spark.read.format(fmt).load(path)
+    raw = load(spark, path, fmt)
     keys = [storage_key(F.lit(v)) for v in values]
     key_match = F.col(f"{column}{PART_SUFFIX}").isin(*keys) if keys else F.lit(False)
     rows = raw.where(key_match & F.col(column).isin(*values))
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def _place(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path and its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _pointer_names(spark: SparkSession, path: str) -> list[str] | None:
+    """The names of a table's pointers, newest first; None for a plain folder."""
+    place, fs = _place(spark, f"{path.rstrip('/')}/{POINTERS}")
+    return sorted((f.getPath().getName() for f in fs.listStatus(place)), reverse=True) if fs.exists(place) else None
+
+
+def _current(spark: SparkSession, path: str) -> dict[str, list[str]] | None:
+    """The folders of a table's newest version and the files in them that no longer belong to it."""
+    for name in _pointer_names(spark, path) or []:
+        place, fs = _place(spark, f"{path.rstrip('/')}/{POINTERS}/{name}")
+        stream = fs.open(place)
+        try:
+            return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        except json.JSONDecodeError:  # still being written, or broken off
+            continue
+        finally:
+            stream.close()
+    return None
+
+
+def _publish(spark: SparkSession, path: str, folders: list[str], without: Sequence[str] = ()) -> None:
+    """Let readers find these folders as the table. Of two writers that publish at the same time, one fails."""
+    newest = next((int(name) for name in _pointer_names(spark, path) or []), 0)
+    place, fs = _place(spark, f"{path.rstrip('/')}/{POINTERS}/{newest + 1:012d}")
+    stream = fs.create(place, False)
+    stream.writeBytes(json.dumps({"folders": folders, "without": list(without)}))
+    stream.close()
+    spark.catalog.refreshByPath(path)
+
+
+def load(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The stored rows of a table's newest version, storage keys included, or of a plain folder."""
+    version = _current(spark, path)
+    if version is None:
+        return spark.read.format(fmt).load(path)
+    rows = spark.read.format(fmt).option("basePath", path).load([f"{path.rstrip('/')}/{name}" for name in version["folders"]]).drop(VERSION)
+    return rows.where(~F.col("_metadata.file_path").isin(version["without"])) if version["without"] else rows
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """Whether there are rows to read: a published version, or a plain folder."""
+    if _pointer_names(spark, path) is not None:
+        return _current(spark, path) is not None
+    place, fs = _place(spark, path)
+    return fs.exists(place)
+
+
+def _write_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Write a new folder inside the table's and return its name. What a failed write left of it is removed."""
+    pointers, fs = _place(spark, f"{path.rstrip('/')}/{POINTERS}")
+    fs.mkdirs(pointers)
+    name = f"{VERSION}=v{uuid.uuid4().hex[:12]}"
+    folder = f"{path.rstrip('/')}/{name}"
+    try:
+        write(folder)
+    except BaseException:
+        fs.delete(_place(spark, folder)[0], True)
+        raise
+    _written.add(folder)
+    return name
 
 
 def replace_table(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Write a table beside ``path`` and let it take that place once it is complete."""
-    jvm = spark.sparkContext._jvm
-    place = lambda name: jvm.org.apache.hadoop.fs.Path(name)
-    run = uuid.uuid4().hex[:12]
-    new, old = f"{path.rstrip('/')}-new-{run}", f"{path.rstrip('/')}-replaced-{run}"
-    write(new)
-    fs = place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    had = fs.exists(place(path))
-    if had and not fs.rename(place(path), place(old)):
-        raise OSError(f"cannot set the old table at {path} aside; the new rows are in {new}")
-    if not fs.rename(place(new), place(path)):
-        if had:
-            fs.rename(place(old), place(path))
-        raise OSError(f"cannot put the new rows in {new} in place of {path}")
-    spark.catalog.refreshByPath(path)
+    """Let ``write`` store a new version of a table in the folder it is given, and publish it once it is complete."""
+    _publish(spark, path, [_write_version(spark, path, write)])
+
+
+def erase_rows(spark: SparkSession, path: str, doomed: DataFrame, fmt: str = "parquet") -> list[str]:
+    """Erase the rows whose key is in the only column of ``doomed``, rewriting only the files that hold such rows.
+
+    Readers see all of these rows or none. Afterwards the replaced files are removed, and so are earlier versions of
+    the table, as far as this process wrote them. Returns the files and folders that still hold erased rows because
+    another run wrote them: their owner must remove them.
+    """
+    version = _current(spark, path)
+    if version is None:
+        raise ValueError(f"{path} has no published version")
+    rows, key = load(spark, path, fmt), doomed.columns[0]
+    file = F.col("_metadata.file_path")
+    held = rows.select(key, file.alias("file")).join(doomed, key, "left_semi").select("file").distinct()
+    files = [r.file for r in held.toLocalIterator()]
+    if files:
+        rest = rows.where(file.isin(files)).join(doomed, key, "left_anti").select(*rows.columns)
+        parts = storage_partitions(rows)
+        added = _write_version(spark, path, cluster_by_keys(rest, parts).write.format(fmt).partitionBy(*parts).save)
+        version = {"folders": version["folders"] + [added], "without": version["without"] + files}
+        _publish(spark, path, **version)
+    left = _remove_files(spark, path, version["folders"], version["without"])
+    if left != version["without"]:
+        _publish(spark, path, version["folders"], left)
+    return left + _remove_versions(spark, path, version["folders"])
+
+
+def _remove_files(spark: SparkSession, path: str, folders: list[str], files: list[str]) -> list[str]:
+    """Remove the given files from the folders that this process wrote; return the others."""
+    plain = lambda uri: spark.sparkContext._jvm.java.net.URI(uri).getPath()
+    unwanted = {plain(uri): uri for uri in files}
+    for name in folders if files else []:
+        folder = f"{path.rstrip('/')}/{name}"
+        if folder in _written:
+            place, fs = _place(spark, folder)
+            found = fs.listFiles(place, True)
+            while found.hasNext():
+                stored = found.next().getPath()
+                if unwanted.pop(stored.toUri().getPath(), None):
+                    fs.delete(stored, False)
+    return list(unwanted.values())
+
+
+def _remove_versions(spark: SparkSession, path: str, current: list[str]) -> list[str]:
+    """Remove the folders of earlier versions that this process wrote; return the others."""
+    place, fs = _place(spark, path)
+    left = []
+    for name in sorted(f.getPath().getName() for f in fs.listStatus(place)):
+        folder = f"{path.rstrip('/')}/{name}"
+        if not name.startswith(VERSION) or name in current:
+            continue
+        if folder in _written:
+            fs.delete(_place(spark, folder)[0], True)
+            _written.discard(folder)
+        else:
+            left.append(folder)
+    return left
 
 
 class SchemaMismatch(ValueError):
@@ -174,7 +295,7 @@ def write_schema_checked(spark: SparkSession, df: DataFrame, path: str, fmt: str
     Nullability is ignored. On refusal the stored table is untouched.
     """
     if table_exists(spark, path):
-        stored = spark.read.format(fmt).load(path).schema
+        stored = load(spark, path, fmt).schema
         if _shape(stored) != _shape(df.schema):
             raise SchemaMismatch(f"schema of {path} is {_shape(stored)}, new rows have {_shape(df.schema)}")
     replace_table(spark, path, df.write.format(fmt).save)
@@ -198,7 +319,7 @@ def storage_partitions(df: DataFrame) -> list[str]:
 
 def file_counts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Per storage partition of a table: rows and data files (from each row's file path)."""
-    raw = spark.read.format(fmt).load(path)
+    raw = load(spark, path, fmt)
     parts = storage_partitions(raw)
     return raw.groupBy(*parts).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -222,7 +343,7 @@ def compact(
     Returns the per-partition file counts before compaction.
     """
     check_destination(src, dst)
-    raw = spark.read.format(fmt).load(src)
+    raw = load(spark, src, fmt)
     parts = storage_partitions(raw)
     data_cols = [c for c in raw.columns if c not in parts]
     keys = parts or ["_whole"]

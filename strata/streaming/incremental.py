@@ -78,12 +78,12 @@ def merge_state(state: DataFrame | None, deliveries: DataFrame) -> DataFrame:
 
 def merge_deliveries(spark: SparkSession, deliveries: DataFrame, log_path: str) -> None:
     """Merge deliveries into the stored state. Merging them again, or in another order, gives the same state."""
-    merge_state(None, deliveries).write.mode("append").parquet(log_path)
+    tables.append_rows(merge_state(None, deliveries), log_path)
 
 
 def read_state(spark: SparkSession, log_path: str) -> DataFrame:
     """The latest delivery of every purchase merged so far."""
-    return merge_state(None, spark.read.schema(schema.PURCHASE_SCHEMA).parquet(log_path))
+    return merge_state(None, tables.load(spark, log_path))
 
 
 def fold_state(spark: SparkSession, log_path: str) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -48,13 +48,31 @@ def rows_of_duck(con, sql: str, digits: int = 9) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a: tuple, b: tuple, digits: int) -> bool:
+    return all(math.isclose(x, y, rel_tol=10.0 ** (1 - digits), abs_tol=1e-12) if isinstance(x, float) and isinstance(y, float) else x == y for x, y in zip(a, b))
+
+
+def unmatched(got: Counter, want: Counter, digits: int) -> tuple[list, list]:
+    """Rows of either side without a partner on the other; numbers may differ in their last digits."""
+    groups = defaultdict(lambda: ([], []))
+    for side, rows in enumerate((got - want, want - got)):
+        for row in rows.elements():
+            groups[tuple(None if isinstance(v, float) else v for v in row)][side].append(row)
+    extra, missing = [], []
+    for ours, theirs in groups.values():
+        for row in ours:
+            partner = next((other for other in theirs if _close(row, other, digits)), None)
+            theirs.remove(partner) if partner else extra.append(row)
+        missing += theirs
+    return extra, missing
+
+
 def assert_same(spark_df, con, sql: str, digits: int = 9) -> None:
     got = rows_of_spark(spark_df, digits)
     want = rows_of_duck(con, sql, digits)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
+    extra, missing = unmatched(got, want, digits)
+    if extra or missing:
         raise AssertionError(
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}\n"
-            f"only in spark: {extra}\nonly in sql: {missing}"
+            f"only in spark: {extra[:5]}\nonly in sql: {missing[:5]}"
         )

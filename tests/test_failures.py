@@ -42,7 +42,7 @@ def test_dirty_labels_add_no_directories(spark):
         labels = spark.range(n).select(F.when(F.col("id") % 2 == 0, F.concat(F.lit("label "), "id")).otherwise("phd").alias("education"))
         path = run_dir(spark, "dirty-labels") + "/table"
         tables.write_table(labels, path, ["education"])
-        assert spark.read.parquet(path).select("education_part").distinct().count() == 1 + tables.OTHER_PARTS
+        assert tables.load(spark, path).select("education_part").distinct().count() == 1 + tables.OTHER_PARTS
         assert tables.read_table(spark, path).exceptAll(labels).isEmpty()
 
 

@@ -33,4 +33,4 @@ def test_summaries_stay_when_training_fails(spark):
     with pytest.raises(Exception):
         layers.build_gold(spark, store, num_trees=2, max_depth=2)
     for name in layers.GOLD_SUMMARIES:
-        assert spark.read.parquet(store.gold(name)).count() >= 1
+        assert tables.load(spark, store.gold(name)).count() >= 1

@@ -31,7 +31,7 @@ def test_partitioned_round_trip_is_byte_exact(spark):
     back = tables.read_table(spark, path, schema.PURCHASE_SCHEMA)
     assert back.columns == schema.PURCHASE_COLUMNS
     assert rows_of_spark(back) == rows_of_spark(df)
-    assert set(spark.read.parquet(path).columns) >= {"education_part"}
+    assert set(tables.load(spark, path).columns) >= {"education_part"}
 
 
 def test_overwrite_replaces_contents_and_schema(spark):
@@ -39,7 +39,7 @@ def test_overwrite_replaces_contents_and_schema(spark):
     tables.write_table(spark.range(5).withColumn("extra", F.lit(1)), path)
     df = spark.createDataFrame(_rows(), schema.PURCHASE_SCHEMA)
     tables.write_table(df, path, ["education"])
-    back = spark.read.parquet(path)
+    back = tables.load(spark, path)
     assert "extra" not in back.columns and back.count() == df.count()
 
 
@@ -48,9 +48,9 @@ def test_schema_checked_write_refuses_other_schema(spark):
     tables.write_schema_checked(spark, spark.range(3), path)
     with pytest.raises(tables.SchemaMismatch):
         tables.write_schema_checked(spark, spark.range(3).withColumn("x", F.lit(1)), path)
-    assert spark.read.parquet(path).count() == 3
+    assert tables.load(spark, path).count() == 3
     tables.write_schema_checked(spark, spark.range(7), path)
-    assert spark.read.parquet(path).count() == 7
+    assert tables.load(spark, path).count() == 7
 
 
 def test_compaction_keeps_rows_and_never_adds_files(spark):
