@@ -690,3 +690,49 @@ SELECT * FROM silver
 WHERE purchase_year BETWEEN 2020 AND 2024 AND purchase_id IS NOT NULL AND customer_id IS NOT NULL AND education IS NOT NULL
   AND product_category IS NOT NULL AND batch_id IS NOT NULL AND ingested_at IS NOT NULL
 """
+
+# Every (purchase month, month end) pair is counted anew from the deliveries that had landed by then.
+REVENUE_AS_KNOWN = """
+WITH ends AS (
+  SELECT CAST(unnest(generate_series(DATE '2020-01-01', CAST(date_trunc('month', max(ingested_at)) AS DATE), INTERVAL 1 MONTH)) AS DATE) AS as_of_month
+  FROM customer_purchases
+), known AS (
+  SELECT as_of_month, purchase_id, max(ingested_at) AS ingested_at
+  FROM ends JOIN customer_purchases ON ingested_at < as_of_month + INTERVAL 1 MONTH
+  GROUP BY ALL
+), rows AS (
+  SELECT DISTINCT purchase_id, ingested_at, purchase_date, purchase_amount FROM customer_purchases
+  WHERE age BETWEEN 18 AND 100 AND income > 0 AND purchase_amount >= 0 AND year(purchase_date) BETWEEN 2020 AND 2024
+)
+SELECT CAST(date_trunc('month', purchase_date) AS DATE) AS purchase_month, as_of_month,
+       count(*) AS purchases, sum(purchase_amount) AS revenue
+FROM known JOIN rows USING (purchase_id, ingested_at)
+WHERE as_of_month >= date_trunc('month', purchase_date)
+GROUP BY ALL
+"""
+
+IDENTIFY_UNKNOWN_BUYERS = SILVER_ROWS + f""", labelled AS (
+  SELECT *, {_NORM.format(c='education', allowed=_EDU)} AS education_norm FROM silver
+), buyers AS (
+  SELECT DISTINCT customer_id, age, income, education_norm FROM labelled
+  WHERE customer_id <> 1000 AND CAST(income AS VARCHAR) <> 'nan' AND education_norm IS NOT NULL
+)
+SELECT u.purchase_id, u.ingested_at, count(DISTINCT b.customer_id) AS candidates,
+       CASE WHEN count(DISTINCT b.customer_id) = 1 THEN min(b.customer_id) END AS likely_customer_id
+FROM labelled u LEFT JOIN buyers b ON u.age = b.age AND u.income = b.income AND u.education_norm = b.education_norm
+WHERE u.customer_id IS NULL
+GROUP BY u.purchase_id, u.ingested_at
+"""
+
+CUSTOMERS_IN_ANY_PERIOD_EXACT = SILVER_ROWS + """, ends AS (
+  SELECT CAST(unnest(generate_series(DATE '2020-01-01', DATE '2024-12-31', INTERVAL 1 DAY)) AS DATE) AS period_end
+), spans AS (
+  SELECT period_end, unnest([7, 30, 365]) AS days FROM ends
+), bought AS (
+  SELECT DISTINCT customer_id, purchase_date FROM silver
+  WHERE customer_id IS NOT NULL AND year(purchase_date) BETWEEN 2020 AND 2024
+)
+SELECT period_end, days, count(DISTINCT customer_id) AS customers
+FROM spans LEFT JOIN bought ON purchase_date BETWEEN period_end - CAST(days - 1 AS INTEGER) AND period_end
+GROUP BY ALL
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from strata import schema
 from strata.functions.bands import age_band, income_band
-from strata.operators import analysis, reports, summaries
+from strata.operators import analysis, history, reports, summaries
 from strata.operators.cleaning import deduplicate_records
 from strata.operators.silver import clean_purchases, model_rows
+from strata.session import stash
 from strata.sources import landing
 
 
@@ -131,3 +132,21 @@ def request_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
         {"income_category": F.when(known_income, income_band("income")), "age_group": F.when(F.col("age").isNotNull(), age_band("age"))}
     )
     return analysis.value_drift(model_rows(_silver(spark, source_dir)), requests, schema.CATEGORICAL_FEATURES)
+
+
+def revenue_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.revenue_as_known(landing.purchases(spark, source_dir))
+
+
+def repurchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.repurchase_curve(_silver(spark, source_dir))
+
+
+def customers_in_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store one customer sketch per day, and estimate the customers of the last week, month and year from them."""
+    daily = stash(history.customers_by_day(_silver(spark, source_dir)), "customers-by-day")
+    return history.customers_in_recent_days(daily)
+
+
+def identify_unknown_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.identify_unknown_buyers(_silver(spark, source_dir))
