@@ -18,9 +18,10 @@ import numpy as np
 
 SPAN, STEP = 64, 32
 WIDTH = 32
-BATCH = 64
-HEAD, MOST_MEMBERS = 128, 1024
+BATCH, POOL = 64, 2048
+HEAD, MOST_MEMBERS = 64, 512
 START = 0
+SAFE = 60
 
 
 def windows(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,34 +73,62 @@ class Attention:
         share /= share.sum(axis=2, keepdims=True)
         return ask, offer, given, share, share @ given + w["direct"][own[:, -STEP:]]
 
+    def _group(self, wanted: np.ndarray) -> np.ndarray:
+        """The group of each wanted id; -1 for those of the head."""
+        return np.searchsorted(self.edges, wanted, side="right") - 1
+
+    def _members(self, wanted: np.ndarray, group: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """For each group the positions whose wanted id is in it, the rows of ``out`` to choose from, and the right one."""
+        order = np.argsort(group, kind="stable")
+        first = np.searchsorted(group[order], np.arange(len(self.edges)))
+        shift = self.top - self.head
+        for g in np.flatnonzero(np.diff(first)):
+            at = order[first[g] : first[g + 1]]
+            yield at, slice(self.edges[g] + shift, self.edges[g + 1] + shift), wanted[at] - self.edges[g]
+
     def _choices(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray | slice, slice, np.ndarray]]:
-        """The choices that lead to the wanted ids: which positions make one, among which rows of ``out``, and the right one."""
-        group = np.searchsorted(self.edges, wanted, side="right") - 1
+        """The choices that lead to the wanted ids: one of the head or a group first, then one of the group's members."""
+        group = self._group(wanted)
         yield slice(None), slice(0, self.top), np.where(group < 0, wanted, self.head + group)
-        for g in np.unique(group[group >= 0]):
-            at = np.flatnonzero(group == g)
-            yield at, slice(self.edges[g] + self.top - self.head, self.edges[g + 1] + self.top - self.head), wanted[at] - self.edges[g]
+        yield from self._members(wanted, group)
 
     def _scores(self, state: np.ndarray, rows: slice) -> np.ndarray:
+        """What speaks for each of the rows, shifted so that its exponential can't leave the range of numbers."""
         score = state @ self.weights["out"][rows].T
-        score += self.weights["bias"][rows]
-        score -= score.max(axis=1, keepdims=True)
+        bias = self.weights["bias"][rows]
+        score += bias - bias.max()
+        if max(score.max(), -score.min()) > SAFE:
+            score -= score.max(axis=1, keepdims=True)
         return score
 
+    def _log(self, state: np.ndarray, rows: slice, right: np.ndarray) -> np.ndarray:
+        """Log of the chance of the right one of the rows."""
+        score = self._scores(state, rows)
+        chosen = score[np.arange(len(right)), right]
+        np.exp(score, out=score)
+        return chosen - np.log(score @ np.ones(score.shape[1], dtype=np.float32))
+
     def log10(self, known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Per window the sum of log10 of the chance of each wanted id."""
+        """Per window the sum of log10 of the chance of each wanted id.
+
+        Attention and the first choice run in batches that fit a processor's cache, the choices within groups over
+        ``POOL`` windows, so that each group has many positions at once.
+        """
         out = np.zeros(len(known))
-        for i in range(0, len(known), BATCH):
-            want = wanted[i : i + BATCH]
+        for i in range(0, len(known), POOL):
+            want = wanted[i : i + POOL]
             asked = want >= 0
-            state = self._forward(known[i : i + BATCH])[-1][asked]
-            log = np.zeros(len(state))
-            for at, rows, right in self._choices(want[asked]):
-                score = self._scores(state[at], rows)
-                chosen = score[np.arange(len(right)), right]
-                np.exp(score, out=score)
-                log[at] += chosen - np.log(score.sum(axis=1))
-            out[i : i + BATCH] = np.bincount(np.nonzero(asked)[0], log, len(want))
+            ids = want[asked]
+            group, states, log, done = self._group(ids), np.empty((len(ids), WIDTH), dtype=np.float32), np.empty(len(ids)), 0
+            first = np.where(group < 0, ids, self.head + group)
+            for j in range(0, len(want), BATCH):
+                state = self._forward(known[i + j : i + min(j + BATCH, POOL)])[-1][asked[j : j + BATCH]]
+                now = slice(done, done + len(state))
+                states[now], log[now] = state, self._log(state, slice(0, self.top), first[now])
+                done = now.stop
+            for at, rows, right in self._members(ids, group):
+                log[at] += self._log(states[at], rows, right)
+            out[i : i + POOL] = np.bincount(np.nonzero(asked)[0], log, len(want))
         return out / np.log(10)
 
     def _gradients(self, known: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:

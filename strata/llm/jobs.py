@@ -55,7 +55,8 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    sized = stash(mixing.sizes(table(spark, source_dir, "documents")), "document-sizes")
+    docs = table(spark, source_dir, "documents")
+    sized = stash(mixing.sizes(docs, quality.train(docs, table(spark, source_dir, "labels"))), "document-sizes")
     return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
 
 

@@ -1,7 +1,7 @@
 """Mix sources to target weights by weighted sampling without replacement.
 
-Each document draws an exponential key divided by its weight (the quality of its text unless the
-caller gives one); within a source, smaller keys come first. A source's target is met by as many
+Each document draws an exponential key divided by its weight (the score of the quality trees, if the
+caller gives them); within a source, smaller keys come first. A source's target is met by as many
 complete epochs as fit, then by the documents whose running total of words in key order stays
 within the rest, the last one included when that comes closer to the target.
 
@@ -24,8 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.textarrays import run_sums, slices
-from strata.llm.textstats import IS_SYMBOL
+from strata.llm.boosting import Trees
+from strata.llm.quality import features
+from strata.llm.textarrays import slices
+from strata.llm.textstats import describe
 from strata.session import stash
 
 WEIGHTS = (1, 2, 3)
@@ -35,27 +37,26 @@ BROADCAST_SOURCES = 100_000
 LEAST_WEIGHT = 0.1
 
 
-def _measured(docs: DataFrame, size: str, weight: str) -> DataFrame:
-    """Add the size in words, and as weight the share of words that hold no symbol, at least ``LEAST_WEIGHT``."""
+def _measured(docs: DataFrame, size: str, weight: str, quality: Trees | None) -> DataFrame:
+    """Add the size in words, and as weight the score that the quality trees give the text, at least ``LEAST_WEIGHT``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words_of, clean = [np.zeros(0, np.int64)], [np.zeros(0)]
-            for texts in slices(batch.column("text")):
-                start, end, words = texts.words()
-                symbols = np.concatenate([[0], np.cumsum(IS_SYMBOL[texts.data])])
-                words_of.append(np.diff(words))
-                clean.append(1 - run_sums((symbols[end] > symbols[start]).astype(np.int8), words) / np.maximum(words_of[-1], 1))
-            more = [pa.array(np.concatenate(words_of)), pa.array(np.maximum(np.concatenate(clean), LEAST_WEIGHT))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, size, weight])
+            if quality:
+                stats = describe(batch.column("text"))
+                more = [stats["n_words"], np.maximum(quality.probability(features(stats)), LEAST_WEIGHT)]
+            else:
+                counts = [np.diff(texts.words()[2]) for texts in slices(batch.column("text"))]
+                more = [np.concatenate([np.zeros(0, np.int64), *counts]), np.ones(len(batch))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, more)], [*batch.schema.names, size, weight])
 
     return docs.mapInArrow(measure, T.StructType([*docs.schema, T.StructField(size, T.LongType()), T.StructField(weight, T.DoubleType())]))
 
 
-def sizes(docs: DataFrame) -> DataFrame:
-    """doc_id, source, size in words, and weight by quality."""
+def sizes(docs: DataFrame, quality: Trees | None = None) -> DataFrame:
+    """doc_id, source, size in words, and weight: the text's quality, or 1 without a model of it."""
     wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
-    return _measured(wanted, "size", "weight").drop("text")
+    return _measured(wanted, "size", "weight", quality).drop("text")
 
 
 def targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -75,7 +76,7 @@ def targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: in
     left_words = F.sum("source_size").over(all_rows) - F.coalesce(F.sum("limit").over(before), F.lit(0))
     left_share = F.sum("share").over(fill.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     share = share.withColumn("level", left_words / left_share).withColumn("full", F.col("level") * F.col("share") >= F.col("limit"))
-    level = F.min(F.when(~F.col("full"), F.struct(F.col("limit") / F.col("share"), "source", "level"))).over(all_rows)["level"]
+    level = F.min(F.when(~F.col("full"), F.struct(F.col("limit") / F.col("share"), F.col("source").isNull(), "source", "level"))).over(all_rows)["level"]
     return share.select("source", "source_size", "rows", F.when(F.col("full"), F.col("limit").cast("double")).otherwise(level * F.col("share")).alias("target"))
 
 
@@ -104,18 +105,18 @@ def mix(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int =
     return placed.withColumn("taken", F.col("size") * (F.col("epochs") + F.col("chosen").cast("int"))).drop("rows", "slice", "before")
 
 
-def repeat_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+def repeat_documents(docs: DataFrame, quality: Trees | None = None, weights: tuple[int, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it, with all its columns.
 
     The chosen documents of a source are those up to a last key, so the texts need no join by document:
     only one row per source is joined, by broadcast while there are at most ``BROADCAST_SOURCES``.
     """
-    mixed = mix(stash(sizes(docs), "document-sizes"), weights, max_epochs, seed)
+    mixed = mix(stash(sizes(docs, quality), "document-sizes"), weights, max_epochs, seed)
     last = F.max(F.when(F.col("chosen"), F.struct("key", "doc_id"))).alias("__last")
     cuts = stash(mixed.groupBy(F.col("source").alias("__source")).agg(F.max("epochs").alias("__epochs"), last), "source-cuts")
     if cuts.count() <= BROADCAST_SOURCES:
         cuts = F.broadcast(cuts)
-    measured = _measured(docs, "__size", "__weight")
+    measured = _measured(docs, "__size", "__weight", quality)
     joined = measured.join(cuts, measured["source"].cast("string").eqNullSafe(cuts["__source"]))
     key = _key(F.col("doc_id"), F.col("__weight"), seed)
     chosen = (key < F.col("__last.key")) | ((key == F.col("__last.key")) & (F.coalesce("doc_id", F.col("__last.doc_id")) <= F.col("__last.doc_id")))

@@ -34,7 +34,8 @@ def base_failed(stats: dict[str, np.ndarray]) -> np.ndarray:
     return (words < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
 
 
-def _matrix(stats: dict[str, np.ndarray]) -> np.ndarray:
+def features(stats: dict[str, np.ndarray]) -> np.ndarray:
+    """What the trees read of each text, one row per text."""
     return np.stack([np.log1p(stats["n_words"]), *(stats[k] for k in RATIOS)], axis=1)
 
 
@@ -45,7 +46,7 @@ def train(docs: DataFrame, labels: DataFrame, max_train: int = MAX_TRAIN) -> Tre
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _matrix(describe(batch.column("text")))
+            rows = features(describe(batch.column("text")))
             yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float64())), batch.column("quality")], ["stats", "quality"])
 
     rows = texts.mapInArrow(measure, "stats array<double>, quality int").toArrow()
@@ -62,7 +63,7 @@ def judge(docs: DataFrame, model: Trees) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stats = describe(batch.column("text"))
-            failed, p = base_failed(stats), model.probability(_matrix(stats))
+            failed, p = base_failed(stats), model.probability(features(stats))
             columns = [batch.column("doc_id"), *(pa.array(stats[k], pa.int64()) for k in COUNTS), pa.array(failed), pa.array(~failed & (p >= 0.5)), pa.array(p)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", *COUNTS, "base_failed", "kept", "quality_score"])
 
@@ -76,6 +77,6 @@ def keep_good(docs: DataFrame, model: Trees) -> DataFrame:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             stats = describe(batch.column("text"))
-            yield batch.filter(pa.array(~base_failed(stats) & (model.probability(_matrix(stats)) >= 0.5)))
+            yield batch.filter(pa.array(~base_failed(stats) & (model.probability(features(stats)) >= 0.5)))
 
     return docs.mapInArrow(select, docs.schema)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
-from strata.llm import decontaminate, linededup, mixing
+from strata.llm import decontaminate, linededup, mixing, quality
 from tests.llm.rows import documents, sentence, texts
 from tests.llm.test_statistics import WORD
 
@@ -45,6 +45,14 @@ def test_mix_meets_the_targets(spark, names):
         assert abs(taken[source] - want[source]) <= longest[source]
 
 
+def test_sources_that_are_full_at_the_same_level(spark):
+    """Ties in limit per weight, with a NULL source among them, in every order of the names."""
+    for sizes in ({"a": 10, None: 20}, {"a": 10, "b": 20, None: 30}, {"a": 30, "b": 60, "c": 10, None: 30}, {"a": 5, "b": 10, "c": 500, "d": 5, None: 10}):
+        rows = [(i, source, size, 1.0) for i, (source, size) in enumerate(sizes.items())]
+        got = mixing.targets(spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")).collect()
+        assert {r.source: r.target for r in got} == pytest.approx(plain_targets(sizes))
+
+
 def test_slices_of_the_key_change_nothing(spark, monkeypatch):
     rows = [(i, "a" if i % 3 else None, i % 50, 1.0 if i % 5 else 0.1) for i in range(2000)]
     sized = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
@@ -71,6 +79,12 @@ def test_mixed_documents_come_whole_and_repeated(spark):
         copies[r.doc_id] += 1
     assert copies == {i: r.taken // r.size for i, r in sized.items() if r.taken}
     assert mixing.repeat_documents(docs.limit(0)).count() == 0
+    trees = quality.train(docs, spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int"))
+    weighed = mixing.sizes(docs, trees)
+    scores = {r.doc_id: r.quality_score for r in quality.judge(docs, trees).collect()}
+    assert {r.doc_id: r.weight for r in weighed.collect()} == {i: max(p, mixing.LEAST_WEIGHT) for i, p in scores.items()}
+    taken = {r.doc_id: r.taken // r.size for r in mixing.mix(weighed).collect() if r.taken}
+    assert Counter(r.doc_id for r in mixing.repeat_documents(docs, trees).collect()) == taken
 
 
 def plain_lines(rows: list[str | None]) -> dict[int, tuple[str, int, int]]:
