@@ -29,7 +29,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its share of words."""
-    return mixing.repeat_documents(docs)
+    return mixing.repeat_documents(docs, quality.train(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
