@@ -7,8 +7,8 @@ one automaton over all pieces finds those, and bit-parallel edit distance checks
 each hit. Items are taken in blocks of bounded size, so the automaton has a bounded size however large
 the benchmark is; each block scans the documents once, with no shuffle.
 
-Edge cases: items of fewer than ``MIN_CHARS`` plain characters are too common to tell anything
-and are skipped; equal items are all reported. NULL or empty texts hold nothing. A document is reported
+Edge cases: items of fewer than ``MIN_CHARS`` plain characters must occur exactly and between word
+boundaries; items without any letter or digit are skipped; equal items are all reported. NULL or empty texts hold nothing. A document is reported
 once per item, with the fewest edits of any place where it occurs.
 """
 
@@ -82,6 +82,10 @@ class Matcher:
                 start = end + 1 - length - at
                 if found.get(i) == 0 or (i in seen and abs(start - seen[i]) <= budget):
                     continue
+                if len(item) < MIN_CHARS:
+                    if text[max(0, start - 1) : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        found[i] = 0
+                    continue
                 seen[i] = start
                 around = text[max(0, start - 2 * budget) : start + len(item) + 3 * budget]
                 edits = 0 if item in around else edit_distance_within(item, around)
@@ -95,7 +99,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
     block, size = [], 0
     for row in benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").toLocalIterator():
         item = plain(row.text)
-        if len(item) < MIN_CHARS:
+        if not item:
             continue
         if size > block_chars:
             yield block

@@ -137,10 +137,18 @@ def test_bit_parallel_distance_equals_the_table():
         assert decontaminate.edit_distance_within(item, text) == plain_distance(item, text)
 
 
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    items = ["What is the boiling point?", "Ein Satz", "7 x 8", "?"]
+    rows = ["Asked: WHAT is the  boiling point, then?", "what is the boiling points", "kein satz", "ein satz", "a 7 x 8 b 17 x 8", "17 x 89", "What was the boiling point?", "?", None]
+    docs = documents(spark, [(None, x) for x in rows])
+    got = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()}
+    assert got == {(0, 0, 0), (3, 1, 0), (4, 2, 0)}
+
+
 def test_edited_items_are_found_and_clean_documents_are_not(spark):
     rng = random.Random(9)
     items = [sentence(rng, rng.choice(["en", "fr"]), rng.randint(15, 40)) for _ in range(18)]
-    items += ["Где находится самая большая библиотека этого города?", "Πόσους κατοίκους έχει η μεγαλύτερη πόλη της χώρας;", "too short", None, ""]
+    items += ["Где находится самая большая библиотека этого города?", "Πόσους κατοίκους έχει η μεγαλύτερη πόλη της χώρας;", None, "", "?!", None, None]
     rows, want = list(texts(40)), set()
     for i, item in enumerate(items[:20]):
         plain = decontaminate.plain(item)
