@@ -27,6 +27,12 @@ def ts_micros(ts_col: Column | str) -> Column:
     return F.unix_micros(_c(ts_col))
 
 
+def clock_micros(ts_col: Column | str) -> Column:
+    """Epoch microseconds of a timestamp without time zone, taken as UTC."""
+    since = (_c(ts_col) - F.expr("timestamp_ntz'1970-01-01 00:00:00'")).cast("interval second")
+    return (since.cast("decimal(20, 6)") * 1_000_000).cast("long")
+
+
 def delay_micros(ts_col: Column | str, date_col: Column | str) -> Column:
     """Time from the start of a date to a timestamp, in microseconds."""
     return ts_micros(ts_col) - day_start_micros(date_col)

@@ -736,3 +736,18 @@ SELECT period_end, days, count(DISTINCT customer_id) AS customers
 FROM spans LEFT JOIN bought ON purchase_date BETWEEN period_end - CAST(days - 1 AS INTEGER) AND period_end
 GROUP BY ALL
 """
+
+EVENT_SESSIONS = """
+WITH rows AS (
+  SELECT user_id, event_id, ts, event_type,
+         lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS before
+  FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR ts - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session
+  FROM rows
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT event_id) AS events,
+       count(DISTINCT event_id) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, session
+"""

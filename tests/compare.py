@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 
-TABLES = ["customer_purchases", "landing_batches", "purchase_feed", "profile_updates", "score_requests", "partner_purchases"]
+TABLES = ["customer_purchases", "landing_batches", "purchase_feed", "profile_updates", "score_requests", "partner_purchases", "events"]
 
 
 def duck(source_dir: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
