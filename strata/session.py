@@ -3,7 +3,7 @@
 The folder is the one that ``spark.checkpoint.dir`` names. On a cluster it must be on a file
 system that the driver and all executors share, so that a lost executor loses no stored rows.
 Spark refuses to set this option on a running session, so it is never set or guessed here.
-Nothing is ever deleted.
+Working tables are never deleted.
 """
 
 from __future__ import annotations
