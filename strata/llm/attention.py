@@ -62,16 +62,27 @@ class Attention:
         self.back = np.arange(SPAN - STEP, SPAN)[:, None] - np.arange(SPAN)
 
     def _forward(self, known: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What the last ``STEP`` positions ask for and all offer and pass on, each one's share in what is heard, and the states.
+
+        Shares are not yet divided by their sums, which come last. Positions before a document's beginning pass on nothing.
+        """
         w, own = self.weights, np.maximum(known, 0)
-        ask, offer, given = w["ask"][own[:, -STEP:]], w["offer"][own], w["pass"][own]
-        share = ask @ offer.transpose(0, 2, 1)
-        share += np.where(self.back >= 0, w["distance"][np.maximum(self.back, 0)], np.float32(-1e9))
-        early = np.flatnonzero(known[:, 0] < 0)
-        share[early] += np.where(known[early] < 0, np.float32(-1e9), np.float32(0))[:, None, :]
-        share -= share.max(axis=2, keepdims=True)
+        last = own[:, -STEP:]
+        ask, offer = w["ask"].take(last, axis=0), w["offer"].take(own, axis=0)
+        given = np.empty((*own.shape, WIDTH + 1), dtype=w["pass"].dtype)
+        given[..., :-1], given[..., -1] = w["pass"].take(own, axis=0), 1
+        given[known < 0] = 0
+        # One row per position that is heard: this layout multiplies fastest.
+        share, back = offer @ np.ascontiguousarray(ask.transpose(0, 2, 1)), self.back.T
+        if max(share.max(), -share.min()) > SAFE:
+            share = np.where((back < 0) | (known < 0)[:, :, None], np.float32(-1e9), share)
+            share -= share.max(axis=1, keepdims=True)
         np.exp(share, out=share)
-        share /= share.sum(axis=2, keepdims=True)
-        return ask, offer, given, share, share @ given + w["direct"][own[:, -STEP:]]
+        share *= np.where(back >= 0, np.exp(w["distance"])[np.maximum(back, 0)], np.float32(0))
+        share = share.transpose(0, 2, 1)
+        heard = share @ given
+        total = heard[..., -1:]
+        return ask, offer, given[..., :-1], share, heard[..., :-1] / total + w["direct"].take(last, axis=0), total
 
     def _group(self, wanted: np.ndarray) -> np.ndarray:
         """The group of each wanted id; -1 for those of the head."""
@@ -122,7 +133,7 @@ class Attention:
             group, states, log, done = self._group(ids), np.empty((len(ids), WIDTH), dtype=np.float32), np.empty(len(ids)), 0
             first = np.where(group < 0, ids, self.head + group)
             for j in range(0, len(want), BATCH):
-                state = self._forward(known[i + j : i + min(j + BATCH, POOL)])[-1][asked[j : j + BATCH]]
+                state = self._forward(known[i + j : i + min(j + BATCH, POOL)])[4][asked[j : j + BATCH]]
                 now = slice(done, done + len(state))
                 states[now], log[now] = state, self._log(state, slice(0, self.top), first[now])
                 done = now.stop
@@ -133,7 +144,8 @@ class Attention:
 
     def _gradients(self, known: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         w, own, asked = self.weights, np.maximum(known, 0), wanted >= 0
-        ask, offer, given, share, heard = self._forward(known)
+        ask, offer, given, share, heard, total = self._forward(known)
+        share = np.where((known < 0)[:, None, :], np.float32(0), share / total)
         state = heard[asked]
         state_error, out, bias = np.zeros_like(state), np.zeros_like(w["out"]), np.zeros_like(w["bias"])
         for at, rows, right in self._choices(wanted[asked]):
