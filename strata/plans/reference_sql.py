@@ -396,6 +396,26 @@ FROM latest
 WHERE age BETWEEN 18 AND 100 AND income > 0 AND purchase_amount >= 0
 """
 
+SILVER_CHANGE_FEED = """
+WITH versions AS (
+  SELECT DISTINCT ON (purchase_id, ingested_at) *,
+         coalesce(age BETWEEN 18 AND 100 AND income > 0 AND purchase_amount >= 0, false) AS held
+  FROM customer_purchases
+), pairs AS (
+  SELECT *, coalesce(lag(held) OVER w, false) AS was_held,
+         (customer_id, age, income, education, purchase_amount, purchase_date, product_category) AS now,
+         lag((customer_id, age, income, education, purchase_amount, purchase_date, product_category)) OVER w AS before
+  FROM versions WINDOW w AS (PARTITION BY purchase_id ORDER BY ingested_at)
+)
+SELECT purchase_id, ingested_at AS changed_at,
+       CASE WHEN NOT was_held THEN 'insert' WHEN held THEN 'update' ELSE 'delete' END AS change,
+       CASE WHEN held THEN customer_id END, CASE WHEN held THEN age END, CASE WHEN held THEN income END,
+       CASE WHEN held THEN education END, CASE WHEN held THEN purchase_amount END,
+       CASE WHEN held THEN purchase_date END, CASE WHEN held THEN product_category END
+FROM pairs
+WHERE held <> was_held OR (held AND now IS DISTINCT FROM before)
+"""
+
 # A month closes 30 days after its last day ends; on-time rows landed before that instant.
 STREAMING_CLOSED_MONTHS = SILVER_ROWS + """
 SELECT purchase_year, purchase_month, count(*) AS purchases, sum(purchase_amount) AS revenue
