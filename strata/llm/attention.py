@@ -34,9 +34,12 @@ def windows(ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     doc = np.repeat(np.arange(len(n)), count)
     first = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * STEP
     place = first[:, None] + np.arange(STEP - SPAN, STEP + 1)
-    source = np.append(ids, START)[np.clip(at[doc][:, None] + place - 1, 0, len(ids))]
-    known = np.where((place <= 0) | (place >= n[doc][:, None]), START, source)
-    known = np.where((place < 0) | (place > n[doc][:, None]), -1, known)
+    known = np.append(ids, START).take(at[doc][:, None] + place - 1, mode="clip")
+    # Only a document's first window reaches before its beginning, and only its last one to its end.
+    edge = np.flatnonzero((first < SPAN) | (first + STEP >= n[doc]))
+    place, end = place[edge], n[doc[edge]][:, None]
+    inside = np.where((place == 0) | (place == end), START, known[edge])
+    known[edge] = np.where((place < 0) | (place > end), -1, inside)
     return known[:, :-1], known[:, SPAN - STEP + 1 :], doc
 
 
@@ -133,12 +136,13 @@ class Attention:
             group, states, log, done = self._group(ids), np.empty((len(ids), WIDTH), dtype=np.float32), np.empty(len(ids)), 0
             first = np.where(group < 0, ids, self.head + group)
             for j in range(0, len(want), BATCH):
-                state = self._forward(known[i + j : i + min(j + BATCH, POOL)])[4][asked[j : j + BATCH]]
+                state = self._forward(known[i + j : i + min(j + BATCH, POOL)])[4].reshape(-1, WIDTH)
+                state = state.take(np.flatnonzero(asked[j : j + BATCH]), axis=0)
                 now = slice(done, done + len(state))
                 states[now], log[now] = state, self._log(state, slice(0, self.top), first[now])
                 done = now.stop
             for at, rows, right in self._members(ids, group):
-                log[at] += self._log(states[at], rows, right)
+                log[at] += self._log(states.take(at, axis=0), rows, right)
             out[i : i + POOL] = np.bincount(np.nonzero(asked)[0], log, len(want))
         return out / np.log(10)
 
