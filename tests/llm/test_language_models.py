@@ -133,14 +133,25 @@ def test_attention_hears_what_its_formula_says(scale):
             assert np.allclose(states[i], want, atol=1e-5)
 
 
-def test_training_grows_with_the_corpus_and_takes_long_texts(spark, monkeypatch):
-    monkeypatch.setattr(lmscore, "LEAST_TEXTS", 0)
-    monkeypatch.setattr(lmscore, "DRAWN", 4)
+def test_training_grows_with_the_corpus_and_takes_long_texts(spark):
     with open(f"{os.environ['TOKENIZER_DIR']}/{lmscore.RANK_FILE}", "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
     number = np.full(len(ranks.value.splitlines()), lmscore.UNSEEN)
-    drawn = [lmscore.draw_windows(documents(spark, [("en", "word " * 25_000)] * n), ranks, number, n).count() for n in (40, 160)]
-    assert drawn[0] > 0 and 2 < drawn[1] / drawn[0] < 8
+    drawn = [lmscore.text_windows(documents(spark, [("en", "word " * 25_000)] * n), ranks, number).count() for n in (40, 160)]
+    assert drawn == [n * -(-25_001 // STEP) for n in (40, 160)]
+
+
+def test_one_pass_over_windows_sees_each_of_them(monkeypatch):
+    seen, learn = set(), attention.Attention._gradients
+
+    def noted(self, known, wanted):
+        seen.update(row.tobytes() for row in known)
+        return learn(self, known, wanted)
+
+    monkeypatch.setattr(attention.Attention, "_gradients", noted)
+    known, wanted, _ = windows(np.arange(1, 3200), np.array([0, 3199]))
+    Attention(3200).train(known, wanted, steps=10, batch=10)
+    assert len(seen) == len(known) == 100
 
 
 def test_every_part_of_a_word_counts(spark):
