@@ -64,6 +64,12 @@ def test_features_of_requests(spark, sf_small, numbering):
             assert got[request_id] == [*sum(blocks(row, numbering), []), float(row.age), row.income]
 
 
+def test_long_vectors_are_written_by_more_tasks(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(model, "TASK_NUMBERS", 20)
+    tasks = model.fit_feature_model(spark, sf_small).rdd.getNumPartitions()
+    assert tasks > 2 * spark.sparkContext.defaultParallelism
+
+
 def test_forest_predicts_every_training_row(spark, sf_small, purchases, split):
     got = {(r.purchase_id, r.ingested_at): r for r in model.train_forest(spark, sf_small).collect()}
     assert got.keys() == {key for key, in_train in split.items() if in_train}
