@@ -17,17 +17,21 @@ from strata import schema
 from strata.functions.timing import MICROS_PER_DAY, delay_micros
 from strata.operators.cleaning import Rule, all_pass, purchase_rules
 
+#: Partitions that the rows of one input split are grouped in.
+PARTS_PER_SPLIT = 16
+
 
 def duplicate_report(df: DataFrame) -> DataFrame:
     """One row measuring exact copies, re-deliveries and corrected purchases.
 
     Every grouping involved (whole row, record, purchase) contains ``purchase_id``, so
     the rows are hash-partitioned by it once and the three nested aggregates then run
-    without further exchanges.
+    without further exchanges. The number of partitions follows the size of the input, so a task's
+    three tables of groups stay as small as they are.
     """
     cols = df.columns
     record_cols = [c for c in cols if c not in schema.DELIVERY_COLUMNS]
-    by_purchase = df.repartition("purchase_id")
+    by_purchase = df.repartition(PARTS_PER_SPLIT * df.rdd.getNumPartitions(), "purchase_id")
     rows = by_purchase.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     records = rows.groupBy(*record_cols).agg(
         F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from strata.operators import reports
 from strata.plans import feed, profiles, refine, reporting
+from strata.sources import landing
 
 
 def _plan(df) -> str:
@@ -33,6 +35,12 @@ def test_duplicate_report_shuffles_rows_once(spark, sf_small):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_duplicate_report_groups_larger_inputs_in_more_tasks(spark, sf_small):
+    landed = landing.purchases(spark, sf_small)
+    groups = [_plan(reports.duplicate_report(rows)) for rows in (landed, landed.union(landed).union(landed))]
+    assert [f", {n * reports.PARTS_PER_SPLIT})" in plan for n, plan in zip((1, 3), groups)] == [True, True]
+
+
 def test_summaries_read_only_their_columns(spark, sf_small):
     plan = _plan(reporting.late_arrival_report(spark, sf_small))
     schema_part = plan[plan.index("ReadSchema"):]
