@@ -35,6 +35,18 @@ def test_erasure_rewrites_only_files_with_erased_rows(spark):
     assert tables.erase_rows(spark, path, doomed) == [] and stored_files(path) == after
 
 
+def no_exchange(*_):
+    raise AssertionError("rows are sent to other tasks before they are written")
+
+
+def test_erasure_writes_the_rest_where_it_is_read(spark, monkeypatch):
+    path = run_dir(spark, "t_rest") + "/table"
+    tables.write_table(spark.range(100).withColumn("education", F.lit("phd")), path, ["education"])
+    monkeypatch.setattr(tables, "cluster_by_keys", no_exchange)
+    assert tables.erase_rows(spark, path, spark.range(40)) == []
+    assert sorted(r.id for r in tables.read_table(spark, path).collect()) == list(range(40, 100))
+
+
 def test_files_of_other_runs_are_named_and_not_removed(spark, monkeypatch):
     path = run_dir(spark, "t_owner") + "/table"
     tables.write_table(spark.range(10), path)
