@@ -62,7 +62,7 @@ def interrupted_refresh(spark: SparkSession, source_dir: str, before: str = "202
     landed = landing.purchases(spark, source_dir)
 
     def contents(rows: DataFrame) -> dict[str, tuple[str, DataFrame, list[str]]]:
-        silver = stash(clean_purchases(rows), "drill-silver")
+        silver = stash(clean_purchases(rows), "drill-silver", {"compression": "zstd"})
         summaries = {name: (store.gold(name), build(silver), []) for name, build in layers.GOLD_SUMMARIES.items()}
         return {"bronze": (store.bronze, rows, layers.BRONZE_SPLIT), "silver": (store.silver, silver, layers.SILVER_SPLIT)} | summaries
 
@@ -73,7 +73,7 @@ def interrupted_refresh(spark: SparkSession, source_dir: str, before: str = "202
 
     found: dict[str, list[int]] = {}
     for name, (path, rows, split) in contents(landed.where(F.col("ingested_at") < F.lit(before).cast("timestamp"))).items():
-        tables.write_table(rows, path, split)
+        tables.write_table(rows, path, split, rebalance=False)
         found[name] = [purchases(path)]
     refreshed = contents(landed)
     for name, (path, rows, _) in refreshed.items():
@@ -82,6 +82,6 @@ def interrupted_refresh(spark: SparkSession, source_dir: str, before: str = "202
         except BrokenOff:
             found[name].append(purchases(path))
     for name, (path, rows, split) in refreshed.items():
-        tables.write_table(rows, path, split)
+        tables.write_table(rows, path, split, rebalance=False)
         found[name].append(purchases(path))
     return spark.createDataFrame([(name, *counts) for name, counts in found.items()], "table_name string, purchases_before bigint, purchases_after_failure bigint, purchases_after_retry bigint")

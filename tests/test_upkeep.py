@@ -76,6 +76,11 @@ def test_deleted_customers_leave_no_stored_row(spark, odd_dir):
         assert spark.read.parquet(*stored_files(path)).join(doomed, "customer_id", "left_semi").isEmpty()
 
 
+def test_a_drill_writes_rows_where_they_are_read(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(tables, "cluster_by_keys", no_exchange)
+    assert upkeep.interrupted_refresh(spark, odd_dir).count() == 7
+
+
 def test_a_drill_finds_old_tables_after_failures(spark, odd_dir):
     landed = landing.purchases(spark, odd_dir)
     rows = {r.table_name: r for r in upkeep.interrupted_refresh(spark, odd_dir).collect()}
