@@ -70,6 +70,15 @@ def test_long_vectors_are_written_by_more_tasks(spark, sf_small, monkeypatch):
     assert tasks > 2 * spark.sparkContext.defaultParallelism
 
 
+def test_model_rows_are_stored_in_even_parts(spark, sf_small, purchases):
+    silver = model.clean_purchases(model.landing.purchases(spark, sf_small)).coalesce(1)
+    folder = model.run_dir(spark, "t_even")
+    _, featured = model.featured_rows(spark, silver, folder)
+    assert featured.count() == len(purchases)
+    files = spark.read.parquet(f"{folder}/model_rows").groupBy("_metadata.file_path").count().collect()
+    assert max(r["count"] for r in files) < 2 * len(purchases) / spark.sparkContext.defaultParallelism + 10
+
+
 def test_forest_predicts_every_training_row(spark, sf_small, purchases, split):
     got = {(r.purchase_id, r.ingested_at): r for r in model.train_forest(spark, sf_small).collect()}
     assert got.keys() == {key for key, in_train in split.items() if in_train}
