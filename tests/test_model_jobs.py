@@ -6,6 +6,7 @@ import math
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata import schema
 from strata.plans import model
@@ -70,6 +71,19 @@ def test_long_vectors_are_written_by_more_tasks(spark, sf_small, monkeypatch):
     assert tasks > 2 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("job", [model.one_hot_encode, model.assemble_features])
+def test_frequent_labels_do_not_gather_whole_vectors_in_a_task(spark, sf_small, purchases, job):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        tasks = job(spark, sf_small).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(limit, before)
+    assert sum(r["count"] for r in tasks) == len(purchases)
+    assert max(r["count"] for r in tasks) < 2 * len(purchases) / spark.sparkContext.defaultParallelism + 10
+
+
 def test_model_rows_are_stored_in_even_parts(spark, sf_small, purchases):
     silver = model.clean_purchases(model.landing.purchases(spark, sf_small)).coalesce(1)
     folder = model.run_dir(spark, "t_even")
